@@ -65,3 +65,32 @@ def exact_rank(df: DataFrame, order_cols: Sequence[str | Column], bucket: Column
     joined = join_small(b, offsets, on=[*by, "_bucket"], how="inner")
     inner = Window.partitionBy(*by, "_bucket").orderBy(*order_cols)
     return joined.withColumn(rank_col, F.col("_offset") + F.row_number().over(inner) - 1).drop("_bucket", "_offset")
+
+
+def exact_running(df: DataFrame, order_cols: Sequence[str | Column], bucket: Column, by: Sequence[str] = (),
+                  sums: dict | None = None, rank_col: str = "rank") -> DataFrame:
+    """Like `exact_rank`, and also inclusive running sums of the `sums` columns.
+
+    Per-bucket totals are prefix-summed over the small bucket table, then added
+    to running sums inside each bucket, so a hot group is still split across
+    tasks and the result is exact.
+    """
+    by = list(by)
+    sums = sums or {}
+    b = df.withColumn("_bucket", bucket)
+    aggs = [F.count(F.lit(1)).alias("_cnt")] + [F.sum(c).alias(f"_tot_{k}") for k, c in sums.items()]
+    counts = b.groupBy(*by, "_bucket").agg(*aggs)
+    prior = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *by, "_bucket",
+        F.coalesce(F.sum("_cnt").over(prior), F.lit(0)).alias("_offset"),
+        *[F.coalesce(F.sum(f"_tot_{k}").over(prior), F.lit(0)).alias(f"_off_{k}") for k in sums],
+    )
+    joined = join_small(b, offsets, on=[*by, "_bucket"], how="inner")
+    inner = Window.partitionBy(*by, "_bucket").orderBy(*order_cols)
+    running = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = joined.withColumn(rank_col, F.col("_offset") + F.row_number().over(inner) - 1)
+    for k, c in sums.items():
+        out = out.withColumn(k, F.col(f"_off_{k}") + F.sum(c).over(running))
+    drop = ["_bucket", "_offset"] + [f"_off_{k}" for k in sums]
+    return out.drop(*drop)
