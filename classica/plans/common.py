@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from classica.core.session import fresh_output
 
 from classica.sources.libsvm import ParsedSparse, read_corpus
 from classica.sources.samples import Assembled, assemble_samples
@@ -16,3 +18,17 @@ def samples(spark: SparkSession, sf_dir: str, dataset: str, width: int | None =
 
 def corpus(spark: SparkSession, sf_dir: str, name: str) -> ParsedSparse:
     return read_corpus(read_table(spark, sf_dir, "libsvm_lines"), name)
+
+
+def side_table(spark: SparkSession, job: str, name: str, df: DataFrame) -> str:
+    """Write a job's side output (quarantine, metrics, history, model) and return its folder."""
+    path = f"{fresh_output(spark, job)}/{name}"
+    df.write.parquet(path)
+    return path
+
+
+def written(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
+    """Write a job's main result once and read it back, cutting its lineage."""
+    path = f"{fresh_output(spark, job)}/result"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
