@@ -111,3 +111,16 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         out.close()
     if not fs.rename(tmp, p):
         raise RuntimeError(f"could not publish marker {path}")
+
+
+def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> list[tuple[str, int]]:
+    """(path, size) of the files under a folder, from the Hadoop file system listing."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    out = []
+    it = fs.listFiles(p, recursive)
+    while it.hasNext():
+        st = it.next()
+        out.append((str(st.getPath().toString()), int(st.getLen())))
+    return sorted(out)
