@@ -176,3 +176,72 @@ def vector_functions(spark: SparkSession, sf_dir: str, dataset: str = "vehicle")
         V.tanh_grad(x0).alias("tanh_grad"),
         V.sign(x0).alias("sign"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the default parameters of the jobs above.
+
+SPLIT_TRAIN_TEST_SQL = """
+with fr as (select * from feature_rows where dataset = 'blobs'),
+w as (select len(features) as w from fr where features is not null group by 1 order by count(*) desc, 1 limit 1),
+valid as (
+  select row_id from fr, w
+  where features is not null and len(features) = w.w
+    and not list_bool_or(list_transform(features, lambda x: x is null or isnan(x) or isinf(x)))
+    and ((select count(label) from fr) = 0 or label is not null)),
+ranked as (
+  select row_id, row_number() over (order by ('0x' || substr(md5('42:' || row_id::varchar), 1, 15))::bigint, row_id) - 1 as r,
+         count(*) over () as n
+  from valid)
+select row_id, case when r < floor(0.8 * n) then 'train' else 'test' end as split from ranked
+"""
+
+SAMPLE_N_SQL = """
+with fr as (select * from feature_rows where dataset = 'blobs'),
+w as (select len(features) as w from fr where features is not null group by 1 order by count(*) desc, 1 limit 1),
+valid as (
+  select row_id from fr, w
+  where features is not null and len(features) = w.w
+    and not list_bool_or(list_transform(features, lambda x: x is null or isnan(x) or isinf(x)))
+    and ((select count(label) from fr) = 0 or label is not null)),
+ranked as (
+  select row_id, row_number() over (order by ('0x' || substr(md5('42:' || row_id::varchar), 1, 15))::bigint, row_id) - 1 as rank
+  from valid)
+select row_id, rank from ranked where rank < 8000
+"""
+
+ADD_BIAS_SQL = """
+with fr as (select * from feature_rows where dataset = 'blobs'),
+w as (select len(features) as w from fr where features is not null group by 1 order by count(*) desc, 1 limit 1)
+select row_id, list_concat(features::double[], [1.0]) as features, label::int as label from fr, w
+where features is not null and len(features) = w.w
+  and not list_bool_or(list_transform(features, lambda x: x is null or isnan(x) or isinf(x)))
+  and ((select count(label) from fr) = 0 or label is not null)
+"""
+
+ONE_HOT_SQL = """
+with fr as (select * from feature_rows where dataset = 'planar'),
+w as (select len(features) as w from fr where features is not null group by 1 order by count(*) desc, 1 limit 1),
+valid as (
+  select row_id, label from fr, w
+  where features is not null and len(features) = w.w
+    and not list_bool_or(list_transform(features, lambda x: x is null or isnan(x) or isinf(x)))
+    and label is not null),
+classes as (select list(distinct label order by label) as cs from valid)
+select row_id, list_transform(cs, lambda c: case when c = label then 1.0 else 0.0 end) as target from valid, classes
+"""
+
+LABEL_BY_BLOCK_SQL = """
+select row_id, (floor((row_number() over (order by row_id) - 1) / 200))::int as label
+from feature_rows where dataset = 'blobs'
+"""
+
+EXTREME_POINTS_SQL = """
+with fr as (select * from feature_rows where dataset = 'correlated'),
+w as (select len(features) as w from fr where features is not null group by 1 order by count(*) desc, 1 limit 1),
+valid as (
+  select row_id, sqrt(list_sum(list_transform(features, lambda x: x * x))) as norm from fr, w
+  where features is not null and len(features) = w.w
+    and not list_bool_or(list_transform(features, lambda x: x is null or isnan(x) or isinf(x)))
+    and ((select count(label) from fr) = 0 or label is not null))
+select row_id, norm, row_number() over (order by norm desc, row_id) <= 40 as extreme from valid
+"""
