@@ -100,8 +100,12 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Publish a small marker file atomically: write a unique temporary file, then rename it."""
+def write_marker(spark: SparkSession, path: str, text: str, exist_ok: bool = False) -> bool:
+    """Publish a small marker file atomically: write a unique temporary file, then rename it.
+
+    Markers are written once. When one already exists, returns False if
+    `exist_ok` (a replayed commit of equivalent content), else raises.
+    """
     fs, p = _fs(spark, path)
     tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex[:12]}")
     out = fs.create(tmp, False)
@@ -110,7 +114,11 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
     finally:
         out.close()
     if not fs.rename(tmp, p):
+        fs.delete(tmp, False)
+        if exist_ok and fs.exists(p):
+            return False
         raise RuntimeError(f"could not publish marker {path}")
+    return True
 
 
 def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> list[tuple[str, int]]:
