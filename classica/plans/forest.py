@@ -56,10 +56,11 @@ def materialize_split(spark: SparkSession, sf_dir: str, folder: str | None = Non
     done = read_marker(spark, marker)
     if done and path_exists(spark, f"{folder}/{done}/_SUCCESS"):
         return spark.read.parquet(f"{folder}/{done}").select("line_id", "split", "label", "features")
-    rows = forest_rows(spark, sf_dir, "materialize_split")
+    rows = forest_rows(spark, sf_dir, "materialize_split").persist()
     split = sampling.split_train_test(rows, seed, ratio, id_col="line_id")
     attempt = f"attempt-{uuid.uuid4().hex[:12]}"
     split.select("line_id", "split", "label", "features").write.partitionBy("split").parquet(f"{folder}/{attempt}")
+    rows.unpersist()
     write_marker(spark, marker, attempt)
     return spark.read.parquet(f"{folder}/{attempt}").select("line_id", "split", "label", "features")
 
