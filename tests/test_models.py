@@ -155,3 +155,31 @@ def test_blobs_kmeans_matches_numpy_lloyd(spark, sf):
         used.add(j)
         np.testing.assert_allclose(r["center"], C[j], rtol=1e-9)
         assert r["error"] == pytest.approx(((C[j] - t) ** 2).sum())
+
+
+def test_ho_kashyap_matches_numpy_for_a_few_rounds(spark, data_root):
+    from classica.operators import discriminants as D
+    from classica.operators import preparation as prep
+    from classica.plans.common import samples
+
+    sf = os.path.join(data_root, "sf0.001")
+    rows = [r for r in valid_rows(sf, "planar") if r[2] in (1, 2)]
+    Y = np.array([np.r_[1.0, x] if l == 1 else -np.r_[1.0, x] for _, x, l in rows])
+    P = np.linalg.pinv(Y.T @ Y, rcond=1e-10, hermitian=True)
+    a, b, status, rounds = np.zeros(3), np.ones(len(Y)), "max_iter", 0
+    for k in range(1, 31):
+        e = Y @ a - b
+        if np.abs(e).max() <= 1e-3:
+            status = "separable"
+            break
+        if k > 1 and (e <= 0).all():
+            status = "non_separable"
+            break
+        b = b + 2 * np.maximum(e, 0)
+        a = P @ (Y.T @ b)
+        rounds = k
+    got = D.ho_kashyap(prep.signed_pair(samples(spark, sf, "planar").rows, 1, 2), max_rounds=30)
+    assert (got.status, got.rounds) == (status, rounds)
+    np.testing.assert_allclose(got.a, a, rtol=1e-8)
+    assert got.accuracy == pytest.approx(np.mean(Y @ a > 0))
+    assert got.squared_error == pytest.approx(((Y @ a - b) ** 2).sum(), rel=1e-8)
