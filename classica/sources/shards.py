@@ -13,7 +13,6 @@ from __future__ import annotations
 import io
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -23,24 +22,32 @@ SHARD_SCHEMA = T.StructType([
 ])
 
 
-def decode_shard(content: bytes) -> pd.DataFrame:
+def decode_shard(content: bytes):
+    """One Arrow record batch of a shard; NaN feature values stay NaN (they are not nulls)."""
+    import pyarrow as pa
+
     with np.load(io.BytesIO(content), allow_pickle=False) as z:
         ids = z["row_id"].astype(np.int64)
         feats = z["features"].astype(np.float64).reshape(len(ids), -1)
-        label = pd.array(z["label"].astype(np.int64), dtype="Int32")
-        label[z["label_mask"].astype(bool)] = pd.NA
+        label = z["label"].astype(np.int32)
+        mask = z["label_mask"].astype(bool)
         name = str(z["dataset"])
-    return pd.DataFrame({"row_id": ids, "dataset": name, "features": list(feats), "label": label})
+    d = feats.shape[1]
+    offsets = pa.array(np.arange(len(ids) + 1, dtype=np.int32) * d)
+    features = pa.ListArray.from_arrays(offsets, pa.array(feats.ravel(), type=pa.float64(), from_pandas=False))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids), pa.array([name] * len(ids), type=pa.string()), features, pa.array(label, mask=mask)],
+        names=["row_id", "dataset", "features", "label"])
 
 
 def _decode(batches):
-    for pdf in batches:
-        for content in pdf["content"]:
-            yield decode_shard(bytes(content))
+    for batch in batches:
+        for content in batch.column("content").to_pylist():
+            yield decode_shard(content)
 
 
 def read_array_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of every `.npz` shard under `folder`."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.npz")
              .option("recursiveFileLookup", "true").load(folder))
-    return files.select("content").mapInPandas(_decode, SHARD_SCHEMA)
+    return files.select("content").mapInArrow(_decode, SHARD_SCHEMA)
