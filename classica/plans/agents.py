@@ -81,3 +81,44 @@ def agent_td_replay(spark: SparkSession, sf_dir: str, method: str = "q") -> Data
     """Per-agent sequential replay of transitions in event order; written as a table."""
     trans = X.build_transitions(_log(spark, sf_dir)).rows
     return _write(spark, f"td_replay_{method}", X.td_replay(trans, method))
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs above.
+
+EPISODE_OUTCOMES_SQL = """
+with d as (select * from agent_log qualify row_number() over (partition by log_id order by arrived_ts) = 1),
+e as (select agent_id, episode_id, count(action) as len, bool_or(coalesce(reward = 1, false)) as success
+      from d group by agent_id, episode_id)
+select agent_id, count(*) as episodes, sum(success::int)::bigint as successes,
+       100.0 * sum(success::int) / count(*) as success_pct,
+       avg(case when success then len end)::double as mean_success_length
+from e group by agent_id
+"""
+
+LEARNING_CURVE_SQL = """
+with d as (select * from agent_log qualify row_number() over (partition by log_id order by arrived_ts) = 1),
+e as (select agent_id, episode_id, min(event_ts) as first_ts, count(action) as len,
+             bool_or(coalesce(reward = 1, false)) as success
+      from d group by agent_id, episode_id),
+n as (select *, row_number() over (partition by agent_id order by first_ts, episode_id) as episode_no from e)
+select agent_id, episode_no, success,
+       avg(success::int) over (partition by agent_id order by episode_no
+                               rows between unbounded preceding and current row) as running_rate,
+       avg(success::int) over (partition by agent_id order by episode_no
+                               rows between 99 preceding and current row) as window_rate,
+       sum(case when success then len else 0 end) over (partition by agent_id order by episode_no
+                                                         rows between 99 preceding and current row)
+         / nullif(sum(success::int) over (partition by agent_id order by episode_no
+                                          rows between 99 preceding and current row), 0) as window_length
+from n
+"""
+
+BUILD_TRANSITIONS_SQL = """
+with d as (select * from agent_log qualify row_number() over (partition by log_id order by arrived_ts) = 1),
+s as (select * from d qualify row_number() over (partition by agent_id, episode_id, step order by log_id) = 1),
+p as (select *, lead(step) over w as nstep, lead(state) over w as nstate, lead(action) over w as nact
+      from s window w as (partition by agent_id, episode_id order by step))
+select agent_id, episode_id, step, state, action, reward, nstate as next_state,
+       (case when nact between 0 and 3 then nact end)::int as next_action, done, event_ts
+from p where action between 0 and 3 and reward is not null and nstep = step + 1
+"""

@@ -33,10 +33,14 @@ def _same(a, b, tol):
 
 
 def _norm(v):
+    import pandas as pd
+
     if isinstance(v, np.ndarray):
         return v.tolist()
-    if v is None:
+    if v is None or v is pd.NA:
         return None
+    if isinstance(v, pd.Timestamp):
+        return v.tz_convert("UTC").tz_localize(None) if v.tz is not None else v
     try:
         if v is np.nan or (isinstance(v, float) and math.isnan(v)):
             return None
