@@ -245,3 +245,76 @@ valid as (
     and ((select count(label) from fr) = 0 or label is not null))
 select row_id, norm, row_number() over (order by norm desc, row_id) <= 40 as extreme from valid
 """
+
+SIGNED_PAIR_SQL = """
+with fr as (select * from feature_rows where dataset = 'planar'),
+w as (select len(features) as w from fr where features is not null group by 1 order by count(*) desc, 1 limit 1),
+valid as (
+  select row_id, features, label::int as label from fr, w
+  where features is not null and len(features) = w.w
+    and not list_bool_or(list_transform(features, lambda x: x is null or isnan(x) or isinf(x)))
+    and label is not null)
+select row_id, label,
+       case when label = 1 then list_concat([1.0], features)
+            else list_transform(list_concat([1.0], features), lambda v: -v) end as y
+from valid where label in (1, 2)
+"""
+
+SCALE_PIXELS_SQL = """
+select sample_id, list_transform(pixels, lambda p: (p / 255.0 - 0.5) / 0.5) as features, digit
+from pixel_samples
+where pixels is not null and len(pixels) = n_rows * n_cols
+  and not list_bool_or(list_transform(pixels, lambda p: p is null or p < 0 or p > 255))
+"""
+
+SPLIT_PER_CLASS_SQL = """
+with fr as (select * from feature_rows where dataset = 'planar'),
+w as (select len(features) as w from fr where features is not null group by 1 order by count(*) desc, 1 limit 1),
+valid as (
+  select row_id, label::int as label from fr, w
+  where features is not null and len(features) = w.w
+    and not list_bool_or(list_transform(features, lambda x: x is null or isnan(x) or isinf(x)))
+    and label is not null),
+r as (select row_id, label, row_number() over (partition by label order by row_id) - 1 as rk,
+             count(*) over (partition by label) as nc from valid),
+m as (select *, case when nc >= 2 then least(greatest(floor(0.8 * nc), 1), nc - 1) else floor(0.8 * nc) end as mc
+      from r)
+select row_id, label, case when rk < mc then 'train' else 'test' end as split from m
+"""
+
+SAMPLE_WITH_REPLACEMENT_SQL = """
+with fr as (select * from feature_rows where dataset = 'blobs'),
+w as (select len(features) as w from fr where features is not null group by 1 order by count(*) desc, 1 limit 1),
+valid as (
+  select row_id from fr, w
+  where features is not null and len(features) = w.w
+    and not list_bool_or(list_transform(features, lambda x: x is null or isnan(x) or isinf(x)))
+    and label is not null),
+r as (select row_id, row_number() over (order by row_id) - 1 as rk, count(*) over () as n from valid),
+d as (select range as draw from range((select count(*) from valid)))
+select d.draw, r.row_id
+from d join r on r.rk = (('0x' || substr(md5('42:' || d.draw::varchar), 1, 15))::bigint % r.n)
+"""
+
+VECTOR_FUNCTIONS_SQL = """
+with fr as (select * from feature_rows where dataset = 'vehicle'),
+w as (select len(features) as w from fr where features is not null group by 1 order by count(*) desc, 1 limit 1),
+valid as (
+  select row_id, features from fr, w
+  where features is not null and len(features) = w.w
+    and not list_bool_or(list_transform(features, lambda x: x is null or isnan(x) or isinf(x)))
+    and label is not null)
+select row_id,
+       sqrt(list_sum(list_transform(features, lambda x: x * x))) as l2,
+       list_sum(list_transform(features, lambda x: abs(x))) as l1,
+       list_sum(list_transform(features, lambda x: x * x)) as dot_self,
+       (list_position(features, list_max(features)) - 1)::int as argmax,
+       (list_position(features, list_min(features)) - 1)::int as argmin,
+       list_sum(list_transform(features, lambda x: greatest(x, 0.0))) as relu_sum,
+       1.0 / (1.0 + exp(-features[1])) as sigmoid,
+       tanh(features[1]) as tanh,
+       (1.0 / (1.0 + exp(-features[1]))) * (1.0 - 1.0 / (1.0 + exp(-features[1]))) as sigmoid_grad,
+       1.0 - tanh(features[1]) * tanh(features[1]) as tanh_grad,
+       sign(features[1])::int as sign
+from valid
+"""
