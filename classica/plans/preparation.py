@@ -318,3 +318,25 @@ select row_id,
        sign(features[1])::int as sign
 from valid
 """
+
+DATASET_PROFILE_SQL = """
+with w as (
+  select dataset, arg_min(w, (-c, w)) as width from (
+    select dataset, len(features) as w, count(*) as c from feature_rows where features is not null group by all)
+  group by dataset),
+lab as (select dataset, count(*) as rows, count(label) > 0 as labelled from feature_rows group by dataset),
+valid as (
+  select f.* from feature_rows f join w using (dataset) join lab using (dataset)
+  where f.features is not null and len(f.features) = w.width
+    and not list_bool_or(list_transform(f.features, lambda x: x is null or isnan(x) or isinf(x)))
+    and (not lab.labelled or f.label is not null)),
+s as (
+  select dataset, count(*) as valid, count(distinct label) as classes, count(*) - count(label) as null_labels,
+         max(list_max(list_transform(features, lambda x: abs(x)))) as max_abs,
+         count(*) - count(distinct features) as duplicates
+  from valid group by dataset)
+select lab.dataset, lab.rows, coalesce(s.valid, 0) as valid, w.width::int as width,
+       coalesce(s.classes, 0) as classes, coalesce(s.null_labels, 0) as null_labels, s.max_abs,
+       coalesce(s.duplicates, 0) as duplicates
+from lab left join w using (dataset) left join s using (dataset)
+"""
