@@ -12,7 +12,6 @@ from classica.plans.common import corpus, samples
 from classica.sources.csvtext import parse_labeled_csv
 from classica.sources.pixels import scale_pixels as scale_images
 from classica.sources.pixels import source_kind, valid_images
-from classica.sources.samples import width_profile
 from classica.sources.tables import read_table
 
 
