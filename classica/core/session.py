@@ -57,12 +57,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder under which jobs write their side tables (models, histories, quarantines)."""
+    """Folder under which jobs write their side tables (models, histories, quarantines, stored splits).
+
+    `classica.output.dir` if set; else `<spark.checkpoint.dir>/classica-output`,
+    which stays the same across sessions (SparkContext adds a per-session
+    subfolder to its own checkpoint folder, so that one is used only when no
+    folder is configured).
+    """
     conf = spark.conf.get(OUTPUT_CONF, None)
     if conf:
         return conf.rstrip("/")
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/classica-output"
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not base:
+        base = checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/classica-output"
 
 
 def fresh_output(spark: SparkSession, name: str) -> str:

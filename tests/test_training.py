@@ -127,3 +127,18 @@ def test_measure_networks_beat_most_of_nearest_mean(spark, sf):
     stoch = {r["split"]: r for r in measures.measures_mlp_stochastic(spark, sf).collect()}
     assert stoch["test"]["accuracy"] >= 0.85 * ncm
     assert stoch["test"]["best_accuracy"] >= stoch["test"]["accuracy"]
+
+
+def test_partial_split_is_never_used(spark, data_root):
+    import tempfile
+
+    sf = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="split-test-")
+    # an attempt cut short before its commit marker: wrong rows, no COMMITTED file
+    spark.range(3).selectExpr("id as line_id", "'train' as split", "0 as label", "array(0.0D) as features") \
+        .write.parquet(f"{folder}/attempt-partial")
+    first = forest.materialize_split(spark, sf, folder=folder)
+    assert "attempt-partial" not in first.inputFiles()[0]
+    assert first.count() > 3
+    second = forest.materialize_split(spark, sf, folder=folder)
+    assert sorted(second.inputFiles()) == sorted(first.inputFiles())
