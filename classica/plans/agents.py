@@ -48,6 +48,8 @@ def agent_q_learning(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Synchronous Q-learning sweeps over all agents' transitions; Q table and greedy flags written."""
     _, q = _q_table(spark, sf_dir, sarsa=False)
     df = spark.createDataFrame(q.astype({"state": "int32", "action": "int32", "visits": "int64"}), Q_SCHEMA) if len(q) else spark.createDataFrame([], Q_SCHEMA)
+    policy = X.greedy_policy(q) if len(q) else {}
+    _write(spark, "q_learning_policy", spark.createDataFrame(sorted(policy.items()), "state int, action int"))
     return _write(spark, "q_learning", df)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from classica.functions import vectors as V
 from classica.operators import preparation as prep
 from classica.operators import sampling
-from classica.plans.common import corpus, samples
+from classica.plans.common import corpus, samples, side_table
 from classica.sources.csvtext import parse_labeled_csv
 from classica.sources.pixels import scale_pixels as scale_images
 from classica.sources.pixels import source_kind, valid_images
@@ -18,6 +18,7 @@ from classica.sources.tables import read_table
 def assemble_features(spark: SparkSession, sf_dir: str, dataset: str = "faces", width: int | None = None) -> DataFrame:
     """Valid rows of one data set as (row_id, features, label); invalid rows go to `.quarantine`."""
     a = samples(spark, sf_dir, dataset, width)
+    side_table(spark, "assemble_features", "quarantine", a.quarantine)
     return a.rows
 
 
@@ -93,7 +94,8 @@ def add_bias(spark: SparkSession, sf_dir: str, dataset: str = "blobs", position:
 
 def recode_labels(spark: SparkSession, sf_dir: str, corpus_name: str = "forest", mapping: str = "12_to_01") -> DataFrame:
     parsed = corpus(spark, sf_dir, corpus_name)
-    mapped, _ = prep.recode_labels(parsed.rows, mapping)
+    mapped, unmapped = prep.recode_labels(parsed.rows, mapping)
+    side_table(spark, "recode_labels", "quarantine", unmapped.select("line_id", "label", "reason"))
     return mapped.select("line_id", "label")
 
 
@@ -130,8 +132,10 @@ def signed_pair(spark: SparkSession, sf_dir: str, dataset: str = "planar", posit
 
 
 def scale_pixels(spark: SparkSession, sf_dir: str) -> DataFrame:
-    images = valid_images(read_table(spark, sf_dir, "pixel_samples"), require_digit=False).rows
-    return scale_images(images).select("sample_id", "features", "digit")
+    """Valid images scaled to [-1, 1]; invalid rows written aside with a reason."""
+    images = valid_images(read_table(spark, sf_dir, "pixel_samples"), require_digit=False)
+    side_table(spark, "scale_pixels", "quarantine", images.quarantine)
+    return scale_images(images.rows).select("sample_id", "features", "digit")
 
 
 def split_per_class(spark: SparkSession, sf_dir: str, dataset: str = "planar", share: float = 0.8) -> DataFrame:
@@ -140,7 +144,10 @@ def split_per_class(spark: SparkSession, sf_dir: str, dataset: str = "planar", s
 
 
 def read_labeled_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return parse_labeled_csv(read_table(spark, sf_dir, "csv_lines")).rows
+    """Parsed measurement lines; malformed lines written aside with a reason."""
+    parsed = parse_labeled_csv(read_table(spark, sf_dir, "csv_lines"))
+    side_table(spark, "read_labeled_csv", "quarantine", parsed.quarantine)
+    return parsed.rows
 
 
 def stratified_folds(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
@@ -155,7 +162,11 @@ def extreme_points(spark: SparkSession, sf_dir: str, dataset: str = "correlated"
 
 
 def read_libsvm(spark: SparkSession, sf_dir: str, corpus_name: str = "forest") -> DataFrame:
-    return corpus(spark, sf_dir, corpus_name).rows
+    """Parsed sparse rows of one corpus; malformed lines and the skipped-line count written aside."""
+    parsed = corpus(spark, sf_dir, corpus_name)
+    side_table(spark, "read_libsvm", "quarantine", parsed.quarantine)
+    side_table(spark, "read_libsvm", "skipped", parsed.skipped)
+    return parsed.rows
 
 
 def vector_functions(spark: SparkSession, sf_dir: str, dataset: str = "vehicle") -> DataFrame:
