@@ -31,10 +31,12 @@ def build_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def episode_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per agent: episodes, successes, success rate in percent and mean length of successful episodes."""
     return X.episode_outcomes(X.episodes(_log(spark, sf_dir)))
 
 
 def learning_curve(spark: SparkSession, sf_dir: str, window: int = 100) -> DataFrame:
+    """Running and moving-window success rate and successful length along each agent's episodes."""
     return X.learning_curve(X.episodes(_log(spark, sf_dir)), window)
 
 
@@ -44,10 +46,17 @@ def _q_table(spark, sf_dir, sarsa):
     return trans, q
 
 
+def _q_frame(spark, q):
+    """The (small, state x action sized) Q table as a DataFrame."""
+    if not len(q):
+        return spark.createDataFrame([], Q_SCHEMA)
+    return spark.createDataFrame(q.astype({"state": "int32", "action": "int32", "visits": "int64"}), Q_SCHEMA)
+
+
 def agent_q_learning(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Synchronous Q-learning sweeps over all agents' transitions; Q table and greedy flags written."""
     _, q = _q_table(spark, sf_dir, sarsa=False)
-    df = spark.createDataFrame(q.astype({"state": "int32", "action": "int32", "visits": "int64"}), Q_SCHEMA) if len(q) else spark.createDataFrame([], Q_SCHEMA)
+    df = _q_frame(spark, q)
     policy = X.greedy_policy(q) if len(q) else {}
     _write(spark, "q_learning_policy", spark.createDataFrame(sorted(policy.items()), "state int, action int"))
     return _write(spark, "q_learning", df)
@@ -56,7 +65,7 @@ def agent_q_learning(spark: SparkSession, sf_dir: str) -> DataFrame:
 def agent_sarsa(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Synchronous SARSA sweeps with the logged next action."""
     _, q = _q_table(spark, sf_dir, sarsa=True)
-    df = spark.createDataFrame(q.astype({"state": "int32", "action": "int32", "visits": "int64"}), Q_SCHEMA) if len(q) else spark.createDataFrame([], Q_SCHEMA)
+    df = _q_frame(spark, q)
     return _write(spark, "sarsa", df)
 
 
@@ -70,6 +79,7 @@ def agent_greedy_paths(spark: SparkSession, sf_dir: str, start: int = 0, max_mov
 
 
 def epsilon_greedy_actions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The action an epsilon-greedy policy over the learned values takes at every logged move."""
     log = _log(spark, sf_dir)
     trans = X.build_transitions(log).rows
     q = X.synchronous_sweeps(trans, sarsa=False)

@@ -13,10 +13,12 @@ from classica.sources.tables import read_table
 
 def samples(spark: SparkSession, sf_dir: str, dataset: str, width: int | None = None,
             require_label: bool | None = None) -> Assembled:
+    """Valid rows and quarantine of one data set of the `feature_rows` table."""
     return assemble_samples(read_table(spark, sf_dir, "feature_rows"), dataset, width, require_label)
 
 
 def corpus(spark: SparkSession, sf_dir: str, name: str) -> ParsedSparse:
+    """Parsed rows, quarantine and skipped-line count of one corpus of `libsvm_lines`."""
     return read_corpus(read_table(spark, sf_dir, "libsvm_lines"), name)
 
 

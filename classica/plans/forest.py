@@ -39,6 +39,7 @@ def forest_rows(spark: SparkSession, sf_dir: str, job: str = "forest") -> DataFr
 
 
 def default_split_folder(spark: SparkSession, sf_dir: str, seed: int, ratio: float) -> str:
+    """Stable folder of the stored split for one input folder, seed and ratio."""
     key = hashlib.md5(f"{sf_dir}|{seed}|{ratio}".encode("utf-8")).hexdigest()[:16]
     return f"{output_root(spark)}/stored/forest_split-{key}"
 

@@ -23,6 +23,7 @@ def assemble_features(spark: SparkSession, sf_dir: str, dataset: str = "faces",
 
 
 def assemble_features_quarantine(spark: SparkSession, sf_dir: str, dataset: str = "faces") -> DataFrame:
+    """The quarantined rows of one data set with their reason."""
     return samples(spark, sf_dir, dataset).quarantine
 
 
@@ -69,11 +70,13 @@ def dataset_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def split_train_test(spark: SparkSession, sf_dir: str, dataset: str = "blobs", seed: int = 42, ratio: float = 0.8) -> DataFrame:
+    """Exact-size reproducible train/test split of a data set's valid rows by the seeded hash."""
     rows = samples(spark, sf_dir, dataset).rows
     return sampling.split_train_test(rows.select("row_id"), seed, ratio).select("row_id", "split")
 
 
 def sample_n(spark: SparkSession, sf_dir: str, dataset: str = "blobs", n: int = 8000, seed: int = 42) -> DataFrame:
+    """Exactly n valid rows without replacement, chosen by the seeded hash, with their rank."""
     rows = samples(spark, sf_dir, dataset).rows
     return sampling.sample_n(rows.select("row_id"), n, seed).select("row_id", F.col("rank").cast("long"))
 
@@ -88,11 +91,13 @@ def sample_with_replacement(spark: SparkSession, sf_dir: str, dataset: str = "bl
 
 
 def add_bias(spark: SparkSession, sf_dir: str, dataset: str = "blobs", position: str = "last") -> DataFrame:
+    """Every valid row's features with a constant 1.0 appended (or prepended)."""
     rows = samples(spark, sf_dir, dataset).rows
     return prep.add_bias(rows, position).select("row_id", "features", "label")
 
 
 def recode_labels(spark: SparkSession, sf_dir: str, corpus_name: str = "forest", mapping: str = "12_to_01") -> DataFrame:
+    """Two-class labels of a parsed corpus recoded as a model expects; unmapped rows written aside."""
     parsed = corpus(spark, sf_dir, corpus_name)
     mapped, unmapped = prep.recode_labels(parsed.rows, mapping)
     side_table(spark, "recode_labels", "quarantine", unmapped.select("line_id", "label", "reason"))
@@ -100,12 +105,14 @@ def recode_labels(spark: SparkSession, sf_dir: str, corpus_name: str = "forest",
 
 
 def one_hot(spark: SparkSession, sf_dir: str, dataset: str = "planar") -> DataFrame:
+    """Indicator target over all classes of a data set for each labelled row."""
     rows = samples(spark, sf_dir, dataset).rows.where(F.col("label").isNotNull())
     classes = prep.class_list(rows)
     return prep.one_hot(rows, classes).select("row_id", "target")
 
 
 def label_by_block(spark: SparkSession, sf_dir: str, dataset: str = "blobs", block: int = 200) -> DataFrame:
+    """A label from each row's position in id order, in blocks of fixed size."""
     fr = read_table(spark, sf_dir, "feature_rows").where(F.col("dataset") == dataset)
     return sampling.label_by_block(fr.select("row_id"), block)
 
@@ -127,6 +134,7 @@ def filter_classes(spark: SparkSession, sf_dir: str, classes=(0, 1)) -> DataFram
 
 
 def signed_pair(spark: SparkSession, sf_dir: str, dataset: str = "planar", positive: int = 1, negative: int = 2) -> DataFrame:
+    """Two classes augmented with a leading 1, the negative class negated."""
     rows = samples(spark, sf_dir, dataset).rows
     return prep.signed_pair(rows, positive, negative).select("row_id", "label", "y")
 
@@ -139,6 +147,7 @@ def scale_pixels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def split_per_class(spark: SparkSession, sf_dir: str, dataset: str = "planar", share: float = 0.8) -> DataFrame:
+    """The first rows of each class (by id) as train, the rest as test."""
     rows = samples(spark, sf_dir, dataset).rows
     return sampling.split_per_class(rows.select("row_id", "label"), share).select("row_id", "label", "split")
 
@@ -151,11 +160,13 @@ def read_labeled_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stratified_folds(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
+    """Contiguous per-class folds 1..k of the parsed measurement rows."""
     rows = parse_labeled_csv(read_table(spark, sf_dir, "csv_lines")).rows
     return sampling.stratified_folds(rows.select("line_id", "label"), k).select("line_id", "label", "fold")
 
 
 def extreme_points(spark: SparkSession, sf_dir: str, dataset: str = "correlated", k: int = 40) -> DataFrame:
+    """Euclidean norm of every valid row and a flag on the k largest (ties to the lowest id)."""
     rows = samples(spark, sf_dir, dataset).rows
     flagged = sampling.flag_top_k(rows.withColumn("norm", V.l2_norm("features")), F.col("norm"), k)
     return flagged.select("row_id", "norm", "extreme")
@@ -170,6 +181,7 @@ def read_libsvm(spark: SparkSession, sf_dir: str, corpus_name: str = "forest") -
 
 
 def vector_functions(spark: SparkSession, sf_dir: str, dataset: str = "vehicle") -> DataFrame:
+    """Norms, argmax and argmin, activations and their derivatives for every valid row."""
     rows = samples(spark, sf_dir, dataset).rows
     x0 = F.col("features")[0]
     return rows.select(
