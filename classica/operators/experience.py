@@ -37,14 +37,17 @@ def valid_action(col="action"):
 def dedupe_steps(log: DataFrame) -> DataFrame:
     """One row per (agent, episode, step): the lowest log_id, its earliest delivery.
 
-    Repartitioning by (agent, episode) first makes the grouping and the later
-    per-episode window share one shuffle; episodes are small, so no task gets
-    a hot group even when one agent dominates.
+    Deliveries are first reduced to one per log_id (the earliest arrival),
+    since a repeated log_id is not promised to repeat its agent or episode.
+    Repartitioning by (agent, episode) then makes the step grouping and the
+    later per-episode window share one shuffle; episodes are small, so no task
+    gets a hot group even when one agent dominates.
     """
     parts = log.sparkSession.conf.get("spark.sql.shuffle.partitions")
     cols = [c for c in LOG_COLS if c not in ("agent_id", "episode_id", "step")]
     return (
-        log.select(*LOG_COLS)
+        dedupe_deliveries(log)
+        .select(*LOG_COLS)
         .repartition(int(parts), "agent_id", "episode_id")
         .groupBy("agent_id", "episode_id", "step")
         .agg(F.min_by(F.struct(*cols), F.struct("log_id", "arrived_ts")).alias("r"))

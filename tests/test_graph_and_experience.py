@@ -90,3 +90,22 @@ def test_td_replay_matches_python(spark, sf):
         u, q = want[(int(r.agent_id), int(r.state), int(r.action))]
         assert r.updates == u
         assert r.q == pytest.approx(q, abs=1e-12)
+
+
+def test_transitions_count_each_log_id_once(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 5, 1)
+
+    def row(log_id, step, state, action, reward, done, arrived):
+        return (log_id, 1, 10, step, state, action, reward, done, "p", t0 + dt.timedelta(seconds=step),
+                t0 + dt.timedelta(seconds=arrived))
+
+    # made-up log rows: log 2 is delivered again later, claiming step 2 with other content
+    rows = [row(1, 0, 0, 2, 0.0, False, 1), row(2, 1, 1, 1, 0.0, False, 2), row(3, 2, 9, None, None, True, 3),
+            row(2, 2, 5, 3, 0.0, False, 50)]
+    log = spark.createDataFrame(rows, "log_id long, agent_id long, episode_id long, step int, state int, action int, "
+                                      "reward double, done boolean, policy string, event_ts timestamp, "
+                                      "arrived_ts timestamp")
+    got = sorted((r["step"], r["state"], r["next_state"]) for r in X.build_transitions(log).rows.collect())
+    assert got == [(0, 0, 1), (1, 1, 9)]
