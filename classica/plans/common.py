@@ -17,9 +17,9 @@ def samples(spark: SparkSession, sf_dir: str, dataset: str, width: int | None =
     return assemble_samples(read_table(spark, sf_dir, "feature_rows"), dataset, width, require_label)
 
 
-def corpus(spark: SparkSession, sf_dir: str, name: str) -> ParsedSparse:
+def corpus(spark: SparkSession, sf_dir: str, name: str, persist: bool = False) -> ParsedSparse:
     """Parsed rows, quarantine and skipped-line count of one corpus of `libsvm_lines`."""
-    return read_corpus(read_table(spark, sf_dir, "libsvm_lines"), name)
+    return read_corpus(read_table(spark, sf_dir, "libsvm_lines"), name, persist=persist)
 
 
 def side_table(spark: SparkSession, job: str, name: str, df: DataFrame) -> str:

@@ -28,7 +28,7 @@ DEFAULT_WEIGHTS = [0.001 * ((j % 7) - 3) for j in range(WIDTH + 1)]
 
 def forest_rows(spark: SparkSession, sf_dir: str, job: str = "forest") -> DataFrame:
     """Valid forest lines as (line_id, label 0/1, features of 54 columns then 1.0); quarantine written aside."""
-    parsed = corpus(spark, sf_dir, "forest")
+    parsed = corpus(spark, sf_dir, "forest", persist=True)
     side_table(spark, job, "quarantine", parsed.quarantine)
     rows = parsed.rows.where(F.col("label").isin(1, 2))
     return rows.select(

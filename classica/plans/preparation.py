@@ -174,7 +174,7 @@ def extreme_points(spark: SparkSession, sf_dir: str, dataset: str = "correlated"
 
 def read_libsvm(spark: SparkSession, sf_dir: str, corpus_name: str = "forest") -> DataFrame:
     """Parsed sparse rows of one corpus; malformed lines and the skipped-line count written aside."""
-    parsed = corpus(spark, sf_dir, corpus_name)
+    parsed = corpus(spark, sf_dir, corpus_name, persist=True)
     side_table(spark, "read_libsvm", "quarantine", parsed.quarantine)
     side_table(spark, "read_libsvm", "skipped", parsed.skipped)
     return parsed.rows
