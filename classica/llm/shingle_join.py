@@ -1,8 +1,9 @@
 """Link documents whose word-shingle sets are similar, by adaptive multi-match prefixes.
 
-All shingles have one global order, rare ones first. Two sets with Jaccard
-similarity t share at least ceil(t n) shingles of either, so among the first
-n - ceil(t n) + m shingles of each there are at least m common ones. Every
+All shingles have one global order, rare ones first. Two sets of n and k
+shingles with Jaccard similarity t share at least o = ceil(t (n + k) / (1 + t)),
+so among the first n - o + m and k - o + m of them there are at least m common
+ones. A prefix is stored for the smallest partner possible. Every
 document chooses its m by what its prefix would cost: where prefix shingles
 are frequent, a longer prefix with more matches required leaves fewer
 candidates to verify.
@@ -34,7 +35,7 @@ from classica.llm.storage import field, stored
 COUNTERS = 1 << 20
 FAN_IN = 32
 MOST_MATCHES = 3
-STAR_ROUNDS = 2
+STAR_ROUNDS = 1
 
 
 def set_keys(documents: DataFrame, width: int) -> DataFrame:
@@ -83,28 +84,24 @@ def shingle_counts(documents: DataFrame, width: int) -> np.ndarray:
 
 
 def prefixes(documents: DataFrame, width: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """The first shingles of every set: `shingle, doc_id, n, level`.
-
-    `level` is the number of matches from which on a prefix includes the
-    shingle: 1 for those that a single match needs.
-    """
+    """The first shingles of every set, each with its `place` in the global order: `shingle, doc_id, n, place`."""
     shared = documents.sparkSession.sparkContext.broadcast(counts)
 
     def first_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, sizes, levels, found = [], [], [], []
+            ids, sizes, places, found = [], [], [], []
             for doc_id, s in zip(batch["doc_id"], shingle_sets(batch["text"], width), strict=True):
                 base = len(s) - -(-percent * len(s) // 100)
                 order = np.lexsort((s, shared.value[(s >> np.uint64(44)).astype(np.int64)]))[: base + MOST_MATCHES]
                 found.append(s[order].astype(np.int64))
-                levels.append(np.maximum(1, np.arange(len(order)) - base + 1))
+                places.append(np.arange(len(order)))
                 ids.append(np.full(len(order), doc_id))
                 sizes.append(np.full(len(order), len(s)))
             if found:
                 yield pd.DataFrame({"shingle": np.concatenate(found), "doc_id": np.concatenate(ids),
-                                    "n": np.concatenate(sizes), "level": np.concatenate(levels)})
+                                    "n": np.concatenate(sizes), "place": np.concatenate(places)})
 
-    return documents.mapInPandas(first_shingles, "shingle long, doc_id long, n int, level int")
+    return documents.mapInPandas(first_shingles, "shingle long, doc_id long, n int, place int")
 
 
 def similar_pairs(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
@@ -139,16 +136,18 @@ def _star_pairs(postings: DataFrame, percent: int, seed: int) -> DataFrame:
 
 def _all_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """All pairs across components that share as many prefix shingles as both documents ask for."""
-    cost = [F.sum(F.when(F.col("level") <= m, F.col("holding") - 1).otherwise(0)) for m in range(1, MOST_MATCHES + 1)]
+    own_length = F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent))
+    cost = [F.sum(F.when(F.col("place") < own_length + m, F.col("holding") - 1).otherwise(0)) for m in range(1, MOST_MATCHES + 1)]
     # candidates with m matches: each takes up m of the rows that the prefix meets, and each costs a verification
     by_cost = F.array(*[F.struct((c + 8 * c / m).alias("cost"), F.lit(m).alias("matches")) for m, c in enumerate(cost, 1)])
     wanted = postings.groupBy("doc_id").agg(F.array_min(by_cost)["matches"].alias("matches"))
-    rows = postings.join(wanted, "doc_id").select("shingle", "doc_id", "n", "level", "component", F.least("matches", "n").alias("matches"))
-    others = rows.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "level", "component", "matches")])
+    rows = postings.join(wanted, "doc_id").select("shingle", "doc_id", "n", "place", "component", F.least("matches", "n").alias("matches"))
+    others = rows.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "component", "matches")])
     matches = F.least("matches", "other_matches")
+    beyond = matches - F.ceil(percent * (F.col("n") + F.col("other_n")) / (100 + percent))
     met = rows.join(others, "shingle").where(
         (F.col("doc_id") < F.col("other_doc_id")) & (F.col("component") != F.col("other_component")) & _compatible(percent)
-        & (F.greatest("level", "other_level") <= matches))
+        & (F.col("place") < F.col("n") + beyond) & (F.col("other_place") < F.col("other_n") + beyond))
     return (met.groupBy(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b"))
             .agg(F.count("*").alias("met"), F.min(matches).alias("matches")).where("met >= matches").select("a", "b"))
 
