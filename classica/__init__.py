@@ -1,4 +1,4 @@
-"""classica: classical pattern-recognition and learning jobs on Spark DataFrames.
+"""classica: learning, graph and corpus jobs on Spark DataFrames.
 
 Every operator takes and returns DataFrames. Work that grows with the data
 (scans, joins, groupings, windows, per-partition numeric reductions) runs on

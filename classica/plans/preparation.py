@@ -37,7 +37,8 @@ def dataset_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
         .groupBy("dataset").agg(F.min_by("w", F.struct(-F.col("count"), F.col("w"))).alias("width"))
     )
     labelled = fr.groupBy("dataset").agg(
-        F.count(F.lit(1)).alias("rows"), F.max(F.col("label").isNotNull()).alias("labelled")
+        F.count(F.lit(1)).alias("rows"), F.max(F.col("label").isNotNull()).alias("labelled"),
+        F.count_if(F.col("label").isNull()).alias("null_labels"),
     )
     info = labelled.join(widths, "dataset", "left")
     j = fr.join(F.broadcast(info), "dataset")
@@ -50,7 +51,6 @@ def dataset_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     stats = valid.groupBy("dataset").agg(
         F.count(F.lit(1)).alias("valid"),
         F.count_distinct("label").alias("classes"),
-        F.sum(F.col("label").isNull().cast("long")).alias("null_labels"),
         F.max(F.array_max(F.transform("features", lambda x: F.abs(x)))).alias("max_abs"),
     )
     distinct_points = valid.groupBy("dataset", "features").agg(F.count(F.lit(1)).alias("c")).groupBy("dataset").agg(
@@ -63,7 +63,7 @@ def dataset_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.coalesce(F.col("valid"), F.lit(0)).cast("long").alias("valid"),
         F.col("width").cast("int"),
         F.coalesce(F.col("classes"), F.lit(0)).cast("long").alias("classes"),
-        F.coalesce(F.col("null_labels"), F.lit(0)).cast("long").alias("null_labels"),
+        F.col("null_labels").cast("long"),
         F.col("max_abs").cast("double"),
         (F.coalesce(F.col("valid"), F.lit(0)) - F.coalesce(F.col("distinct_points"), F.lit(0))).cast("long").alias("duplicates"),
     )
@@ -346,19 +346,20 @@ with w as (
   select dataset, arg_min(w, (-c, w)) as width from (
     select dataset, len(features) as w, count(*) as c from feature_rows where features is not null group by all)
   group by dataset),
-lab as (select dataset, count(*) as rows, count(label) > 0 as labelled from feature_rows group by dataset),
+lab as (select dataset, count(*) as rows, count(label) > 0 as labelled,
+        count(*) - count(label) as null_labels from feature_rows group by dataset),
 valid as (
   select f.* from feature_rows f join w using (dataset) join lab using (dataset)
   where f.features is not null and len(f.features) = w.width
     and not list_bool_or(list_transform(f.features, lambda x: x is null or isnan(x) or isinf(x)))
     and (not lab.labelled or f.label is not null)),
 s as (
-  select dataset, count(*) as valid, count(distinct label) as classes, count(*) - count(label) as null_labels,
+  select dataset, count(*) as valid, count(distinct label) as classes,
          max(list_max(list_transform(features, lambda x: abs(x)))) as max_abs,
          count(*) - count(distinct features) as duplicates
   from valid group by dataset)
 select lab.dataset, lab.rows, coalesce(s.valid, 0) as valid, w.width::int as width,
-       coalesce(s.classes, 0) as classes, coalesce(s.null_labels, 0) as null_labels, s.max_abs,
+       coalesce(s.classes, 0) as classes, lab.null_labels, s.max_abs,
        coalesce(s.duplicates, 0) as duplicates
 from lab left join w using (dataset) left join s using (dataset)
 """
