@@ -74,7 +74,7 @@ def tokenised_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, e
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], "<u4")
+                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), np.uint32(end_id)).astype("<u4")
                 for k, (a, b) in enumerate(_pieces_of(len(ids), capacity)):
                     rows.append((doc_id, k, a, b - a, zlib.crc32(ids[a:b].tobytes()), part, seen[b - a]))
                     seen[b - a] += 1
