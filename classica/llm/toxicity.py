@@ -18,7 +18,6 @@ both classes has probability 0 throughout.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -62,13 +61,17 @@ class TrainingRows:
     """Sparse rows of the labelled documents, each scaled to length 1."""
 
     def __init__(self, texts: Sequence[str | None], least_documents: int) -> None:
-        found = [features(t) for t in texts]
-        counts = Counter(f for row in found for f in row)
-        self.vocabulary = {f: i for i, f in enumerate(f for f, n in counts.items() if n >= least_documents)}
-        known = [[self.vocabulary[f] for f in row if f in self.vocabulary] for row in found]
-        self.row = np.repeat(np.arange(len(texts)), [len(k) for k in known])
-        self.column = np.array([i for k in known for i in k], np.int64)
-        self.value = np.array([max(len(row), 1) ** -0.5 for row in found])[self.row]
+        ids: dict[str, int] = {}
+        found = [np.array([ids.setdefault(f, len(ids)) for f in features(t)], np.int32) for t in texts]
+        sizes = np.array([len(f) for f in found], np.int64)
+        column = np.concatenate([*found, np.empty(0, np.int32)])
+        common = np.bincount(column, minlength=len(ids)) >= least_documents
+        place = (np.cumsum(common) - 1).astype(np.int32)
+        self.vocabulary = {f: int(place[i]) for f, i in ids.items() if common[i]}
+        kept = common[column]
+        self.row = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)[kept]
+        self.column = place[column[kept]]
+        self.value = (np.maximum(sizes, 1) ** -0.5)[self.row]
         self.size = len(texts)
 
     def fit(self, target: np.ndarray, earlier: np.ndarray, rows: np.ndarray, steps: int, penalty: float) -> tuple[np.ndarray, np.ndarray, float]:
