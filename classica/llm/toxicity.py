@@ -32,6 +32,7 @@ from classica.llm.storage import field, packed_row
 WORDS = re.compile(r"\w+")
 START = 5
 LEAST_RATIO = 1.0
+LINKS = "place int, features array<string>, weights array<double>, earlier array<double>, bias double"
 
 
 def features(text: str | None) -> set[str]:
@@ -135,12 +136,25 @@ def fit_chain(labelled: pd.DataFrame, categories: Sequence[str], folds: int = 3,
 
 def toxicity_chain(documents: DataFrame, labels: DataFrame, categories: Sequence[str] = ("quality", "toxic"),
                    most_rows: int = 10_000) -> list[Link]:
-    """A chain fitted on at most `most_rows` labelled documents, those with the smallest hash of their id."""
+    """A chain fitted on at most `most_rows` labelled documents, those with the smallest hash of their id.
+
+    One task of an executor trains on these rows; Spark's driver only gets the weights.
+    """
     drawn = (labels.select(F.col("doc_id").alias("labelled_id"), *[F.col(c).cast("int").alias(c) for c in categories])
              .dropna().dropDuplicates(["labelled_id"]).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(most_rows))
     texts = documents.select(field("doc_id").alias("doc_id"), field("text").alias("text"))
     labelled = texts.join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled_id")).dropDuplicates(["doc_id"])
-    return fit_chain(labelled.orderBy("doc_id").toPandas(), categories)
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        links = fit_chain(rows.sort_values("doc_id"), categories)
+        return pd.DataFrame([(i, list(link.weights), list(link.weights.values()), link.earlier, link.bias) for i, link in enumerate(links)],
+                            columns=["place", "features", "weights", "earlier", "bias"])
+
+    found = labelled.groupBy().applyInPandas(fit, LINKS).collect()
+    if not found:
+        return fit_chain(pd.DataFrame(columns=["text", *categories]), categories)
+    return [Link(categories[row["place"]], dict(zip(row["features"], row["weights"], strict=True)), np.array(row["earlier"]), row["bias"])
+            for row in sorted(found, key=lambda row: row["place"])]
 
 
 def score_toxicity(documents: DataFrame, chain: list[Link], keep: Sequence[str] = ("doc_id",), threshold: float = 0.25) -> DataFrame:
