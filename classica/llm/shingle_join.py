@@ -143,8 +143,10 @@ def _all_pairs(postings: DataFrame, percent: int) -> DataFrame:
     wanted = postings.groupBy("doc_id").agg(F.array_min(by_cost)["matches"].alias("matches"))
     rows = postings.join(wanted, "doc_id").select("shingle", "doc_id", "n", "place", "component", F.least("matches", "n").alias("matches"))
     others = rows.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "component", "matches")])
-    matches = F.least("matches", "other_matches")
-    beyond = matches - F.ceil(percent * (F.col("n") + F.col("other_n")) / (100 + percent))
+    # what similar sets share at least, which can be less than the matches that small sets ask for
+    shared = F.ceil(percent * (F.col("n") + F.col("other_n")) / (100 + percent))
+    matches = F.least("matches", "other_matches", shared)
+    beyond = matches - shared
     met = rows.join(others, "shingle").where(
         (F.col("doc_id") < F.col("other_doc_id")) & (F.col("component") != F.col("other_component")) & _compatible(percent)
         & (F.col("place") < F.col("n") + beyond) & (F.col("other_place") < F.col("other_n") + beyond))

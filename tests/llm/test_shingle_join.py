@@ -41,10 +41,10 @@ def corpus():
             own[draw.randrange(len(own))] = draw.choice(words)
     passage = " ".join(draw.choice(words) for _ in range(30))
     texts += [passage + " " + " ".join(draw.choice(words) for _ in range(draw.randint(1, 40))) for _ in range(40)]
-    return texts + [None, "", " \t", "One", "one", "one two", "One\x0btwo", "one two three", "a b c d e f"] + texts[:5]
+    return texts + [None, "", " \t", "One", "one", "one two", "One\x0btwo", "one two three", "a b c d e f", "u v w x", "t u v w"] + texts[:5]
 
 
-@pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80)])
+@pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80), (2, 50)])
 def test_no_link_is_lost(spark, width, percent):
     texts = corpus()
     sets = [shingles(t, width) for t in texts]
