@@ -115,13 +115,10 @@ def _prepare(spark, sf_dir, center: bool, alpha: float = 0.0):
     return rows, L.with_shards(train, shards), A, n, shards
 
 
-def _history(spark, job, ev: pd.DataFrame, steps_per_round: int, metrics):
-    hist = []
-    for _, r in ev.iterrows():
-        for m in metrics:
-            hist.append((int((r["model"] + 1) * steps_per_round), str(r["split"]), m, float(r[m])))
-    df = spark.createDataFrame(hist, "step int, split string, metric string, value double")
-    side_table(spark, job, "history", df)
+def _history(spark, job, ev: pd.DataFrame, steps_per_model: int, metrics):
+    steps = ((ev["model"] + 1) * steps_per_model).astype("int32")
+    history = ev.assign(step=steps).melt(["step", "split"], metrics, "metric", "value")
+    side_table(spark, job, "history", spark.createDataFrame(history, "step int, split string, metric string, value double"))
 
 
 def _save_weights(spark, job, w):
@@ -137,7 +134,7 @@ def _linear_job(spark, sf_dir, job, rule: L.Rule, center: bool):
     models_v = L.train_rounds(train, rule, A, np.zeros(d))
     weights = [A @ v for v in models_v]
     ev = L.objectives(L.evaluate_models(rows, weights), weights, rule.alpha, rule.c)
-    _history(spark, job, ev, rule.steps // rule.rounds,
+    _history(spark, job, ev, rule.steps // len(weights),
              ["log_objective", "hinge_objective", "log_accuracy", "svm_accuracy"])
     _save_weights(spark, job, weights[-1])
     return ev, len(weights) - 1
@@ -158,11 +155,14 @@ def _best(ev, acc_col, last, unit):
 
 def forest_logistic_sag(spark: SparkSession, sf_dir: str, lr: float = 0.1, alpha: float = 0.0,
                         steps: int = 5000, rounds: int = 20) -> DataFrame:
-    """Logistic regression by block SAG (stored block gradients, averaged) in shard rounds."""
-    rule = L.Rule("sag", lr=lr, alpha=alpha, steps=steps, rounds=rounds)
+    """Logistic regression by block SAG (stored block gradients, averaged) in shard rounds.
+
+    Every step's model is evaluated, so the best step is exact.
+    """
+    rule = L.Rule("sag", lr=lr, alpha=alpha, steps=steps, rounds=rounds, every=1)
     ev, last = _linear_job(spark, sf_dir, "forest_logistic_sag", rule, center=alpha == 0.0)
     rows = [(s, acc, float(f["log_objective"]), best, int(step))
-            for s, acc, f, best, step in _best(ev, "log_accuracy", last, steps // rounds)]
+            for s, acc, f, best, step in _best(ev, "log_accuracy", last, 1)]
     return spark.createDataFrame(rows, "split string, accuracy double, objective double, best_accuracy double, "
                                        "best_step int")
 
@@ -170,11 +170,11 @@ def forest_logistic_sag(spark: SparkSession, sf_dir: str, lr: float = 0.1, alpha
 def forest_logistic_svrg(spark: SparkSession, sf_dir: str, lr: float = 0.1, alpha: float = 0.0,
                          outer: int = 100, inner: int = 100, rounds: int = 10) -> DataFrame:
     """Logistic regression by SVRG: snapshot gradients, inner steps, restart from the mean iterate."""
-    rule = L.Rule("svrg", lr=lr, alpha=alpha, steps=outer * inner, rounds=rounds, inner=inner, batch=0)
+    rule = L.Rule("svrg", lr=lr, alpha=alpha, steps=outer * inner, rounds=rounds, inner=inner, batch=0,
+                  every=inner)
     ev, last = _linear_job(spark, sf_dir, "forest_logistic_svrg", rule, center=alpha == 0.0)
-    per = outer // rounds
     rows = [(s, acc, float(f["log_objective"]), best, int(step))
-            for s, acc, f, best, step in _best(ev, "log_accuracy", last, per)]
+            for s, acc, f, best, step in _best(ev, "log_accuracy", last, 1)]
     return spark.createDataFrame(rows, "split string, accuracy double, objective double, best_accuracy double, "
                                        "best_round int")
 

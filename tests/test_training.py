@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from classica.operators import sampling
+from classica.operators import linear, sampling
 from classica.plans import forest, measures
 
 
@@ -80,6 +80,23 @@ def test_logistic_trainers_reach_the_minimum(spark, sf, stored, job, alpha, boun
         assert abs(got["test"]["accuracy"] - np.mean(((Xt @ w) > 0) == yt)) <= 0.02
 
 
+@pytest.mark.parametrize("shards", [1, 5])
+@pytest.mark.parametrize("name", ["sag", "svrg"])
+def test_every_step_is_reported_for_any_number_of_shards(spark, shards, name):
+    draw = np.random.default_rng(3)
+    X = np.column_stack([draw.standard_normal((3000, 3)), np.ones(3000)])
+    y = (draw.random(3000) < 1 / (1 + np.exp(-(X @ [1.0, -0.5, 0.2, 0.3])))).astype(float)
+    rows = spark.createDataFrame([(i, x.tolist(), t, "train") for i, (x, t) in enumerate(zip(X, y.tolist()))],
+                                 "line_id long, features array<double>, label double, split string")
+    rule = linear.Rule(name, lr=0.1, steps=1200, rounds=4, inner=100, batch=10, every=1 if name == "sag" else 100)
+    models = linear.train_rounds(linear.with_shards(rows, shards), rule, np.eye(4), np.zeros(4))
+    assert len(models) == (1200 if name == "sag" else 12)
+    best = log_objective(newton_minimum(X, y, 0.0), X, y, 0.0)
+    assert log_objective(models[-1], X, y, 0.0) <= best * 1.02
+    scored = linear.objectives(linear.evaluate_models(rows, models), models, 0.0).sort_values("model")
+    np.testing.assert_allclose(scored["log_objective"], [log_objective(w, X, y, 0.0) for w in models])
+
+
 def test_reference_fit_is_converged(spark, sf, stored):
     X, y, Xt, yt = stored
     Xa, ya = np.vstack([X, Xt]), np.concatenate([y, yt])
