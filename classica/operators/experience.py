@@ -65,6 +65,7 @@ def dedupe_deliveries(log: DataFrame) -> DataFrame:
 class Transitions:
     rows: DataFrame
     quarantine: DataFrame
+    steps: DataFrame  # what both are made from; worth caching when both are used
 
 
 def move_reason():
@@ -93,7 +94,7 @@ def build_transitions(log: DataFrame) -> Transitions:
     quarantine = steps.withColumn("reason", move_reason()).where(F.col("reason").isNotNull()).select(
         "log_id", "agent_id", "episode_id", "step", "reason"
     )
-    return Transitions(rows, quarantine)
+    return Transitions(rows, quarantine, steps)
 
 
 def episodes(log: DataFrame) -> DataFrame:

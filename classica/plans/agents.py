@@ -25,8 +25,12 @@ def build_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deduplicated moves paired with their next step; written as a table (quarantine beside it)."""
     t = X.build_transitions(_log(spark, sf_dir))
     path = fresh_output(spark, "transitions")
-    t.rows.write.parquet(f"{path}/transitions")
-    t.quarantine.write.parquet(f"{path}/quarantine")
+    t.steps.persist()
+    try:
+        t.rows.write.parquet(f"{path}/transitions")
+        t.quarantine.write.parquet(f"{path}/quarantine")
+    finally:
+        t.steps.unpersist()
     return spark.read.parquet(f"{path}/transitions").drop("log_id")
 
 
