@@ -165,8 +165,8 @@ class Block:
         for bucket, a, b in zip(found, first, [*first[1:], len(self.buckets)], strict=True):
             yield int(bucket), slice(int(a), int(b))
 
-    def results(self, repeated: np.ndarray, length: int) -> pd.DataFrame:
-        """What is left of each text, given which distinct prefixes are repeated."""
+    def results(self, repeated: np.ndarray, length: int, characters: bool) -> pd.DataFrame:
+        """What is left of each text, given which distinct prefixes are repeated; without cut characters if asked for."""
         rows, first = [], 0
         for text, starts in zip(self.texts, self.starts, strict=True):
             hit = starts[repeated[self.place[first:first + len(starts)]]]
@@ -175,13 +175,17 @@ class Block:
             np.add.at(change, hit, 1)
             np.add.at(change, hit + length, -1)
             gone = np.cumsum(change)[:-1] > 0
-            kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
+            data, cut = np.frombuffer(text, np.uint8), gone
+            if characters and len(data):
+                first_bytes = np.flatnonzero((data & 0xC0) != 0x80)
+                cut = np.repeat(np.logical_or.reduceat(gone, first_bytes), np.diff(first_bytes, append=len(data)))
+            kept = data[~cut].tobytes()
             rows.append((int(gone.sum()), int(np.count_nonzero(gone & ~np.r_[False, gone[:-1]])), kept))
         out = pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
         return pd.concat([self.rows[KEYS], out], axis=1)
 
 
-def repeated_parts(texts: DataFrame, length: int, window: int) -> DataFrame:
+def repeated_parts(texts: DataFrame, length: int, window: int, characters: bool = False) -> DataFrame:
     """`key_a, key_b, n_removed, n_spans, kept` of the texts that may hold repeated strings."""
     places = repeated_names(texts, length, window)
     near = stored(texts.join(places, KEYS).dropDuplicates(KEYS), "suffix-near")
@@ -213,7 +217,7 @@ def repeated_parts(texts: DataFrame, length: int, window: int) -> DataFrame:
         repeated, of_bucket = np.zeros(len(block.values), bool), dict(zip(masks["bucket"], masks["repeated"], strict=True))
         for bucket, part in block.of_buckets():
             repeated[part] = np.unpackbits(np.frombuffer(of_bucket[bucket], np.uint8), count=part.stop - part.start)
-        return block.results(repeated, length)
+        return block.results(repeated, length, characters)
 
     sorted_prefixes = near.groupBy("block").applyInPandas(prefixes, "block long, bucket long, prefixes binary, several binary")
     masks = stored(sorted_prefixes.groupBy("bucket").applyInPandas(compare, "block long, bucket long, repeated binary"), "suffix-repeated")
@@ -221,18 +225,20 @@ def repeated_parts(texts: DataFrame, length: int, window: int) -> DataFrame:
         remove, "key_a long, key_b long, n_removed long, n_spans long, kept binary")
 
 
-def remove_repeated_strings(documents: DataFrame, keep: list[str] | None = None, length: int = LENGTH, window: int = WINDOW) -> DataFrame:
+def remove_repeated_strings(documents: DataFrame, keep: list[str] | None = None, length: int = LENGTH, window: int = WINDOW,
+                            characters: bool = False) -> DataFrame:
     """Remaining bytes of every document.
 
     Returns `row` (the columns `keep`), `n_bytes`, `n_removed`, `n_spans`
-    (maximal removed runs) and `kept` (the remaining bytes).
+    (maximal removed runs) and `kept` (the remaining bytes). With `characters`,
+    `kept` also lacks the other bytes of characters that a removed run cuts.
     """
     text = F.coalesce(field("text"), F.lit(""))
     rows = documents.select(packed_row(documents, keep or ["doc_id"]).alias("row"), text.alias("text"),
                             F.xxhash64(F.lit(1), text).alias("key_a"), F.xxhash64(F.lit(2), text).alias("key_b"))
     long = rows.where(F.octet_length("text") >= length)
     copies = long.groupBy(*KEYS).agg(F.count("*").alias("copies")).where("copies > 1")
-    parts = repeated_parts(long.select(*KEYS, "text"), length, window)
+    parts = repeated_parts(long.select(*KEYS, "text"), length, window, characters)
     changed = stored(parts.where("n_removed > 0").join(copies, KEYS, "full"), "suffix-changed")
     joined = rows.join(changed, KEYS, "left")
     n_bytes, copied = F.octet_length("text").cast("long"), F.col("copies").isNotNull()

@@ -42,9 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the long strings that occur elsewhere; characters cut in half go too."""
-    cut = remove_repeated_strings(docs, keep=[c for c in docs.columns if c != "text"])
-    whole = F.col("kept").cast("string")
-    text = F.when(F.col("n_removed") == 0, whole).otherwise(F.replace(F.make_valid_utf8(whole), F.lit("�"), F.lit("")))
+    cut = remove_repeated_strings(docs, keep=[c for c in docs.columns if c != "text"], characters=True)
+    text = F.col("kept").cast("string")
     columns = {c: F.col("row")[c] for c in docs.columns if c != "text"} | {"text": text}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(F.col("n_removed") == 0, columns["n_chars"]).otherwise(F.char_length(text)).cast(
