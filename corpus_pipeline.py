@@ -17,11 +17,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classica.core.guards import join_small
 from classica.core.session import table_path
 from classica.llm.mixing import mixed_documents
 from classica.llm.packing import pack
 from classica.llm.shingle_join import near_duplicates
-from classica.llm.storage import field, stored
+from classica.llm.storage import packed_row, stored
 from classica.llm.suffix_dedup import remove_repeated_strings
 from classica.llm.toxicity import score_toxicity, toxicity_chain
 
@@ -33,10 +34,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group linked by five-word shingles; documents without an id stay."""
-    groups = near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = docs.join(first, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group linked by five-word shingles; documents without an id stay.
+
+    An id stored with different texts names a document for each of them.
+    """
+    own, text_key = docs.where("doc_id is not null"), F.xxhash64("text")
+    several = stored(own.groupBy(F.col("doc_id").alias("of_id")).agg(F.min(text_key).alias("low"), F.max(text_key).alias("high"))
+                     .where("low != high").select("of_id"), "pipeline-repeated-ids")
+    key = F.when(F.col("of_id").isNull(), F.col("doc_id").cast("long")).otherwise(F.xxhash64("doc_id", "text"))
+    keyed = join_small(own, several, F.col("doc_id") == F.col("of_id"), "left").select(
+        packed_row(own, own.columns).alias("row"), key.alias("key"))
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_key")).distinct()
+    kept = keyed.join(first, F.col("key") == F.col("kept_key"), "left_semi").dropDuplicates(["key"]).select("row.*")
     return kept.unionByName(docs.where("doc_id is null"))
 
 

@@ -13,3 +13,12 @@ def test_only_characters_cut_in_half_go_with_repeated_text(spark):
     got = {r["doc_id"]: r for r in corpus_pipeline.cut_repeated_text(spark, table, "").collect()}
     assert got[0]["text"] == "Kept � start é end �." and got[1]["text"] == "Other  rest"
     assert all(r["n_chars"] == len(r["text"]) for r in got.values())
+
+
+def test_different_texts_of_one_id_stay(spark):
+    first, second = "one two three four five six seven eight", "quite another text stands here under the same number"
+    rows = [(1, first), (1, second), (1, second), (2, first), (3, "a third text that nobody else has"), (None, first), (4, None)]
+    got = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    texts = [r["text"] for r in got if r["doc_id"] is not None]
+    assert sorted(texts, key=str) == sorted([first, second, rows[4][1], None], key=str)
+    assert len(got) == 5
