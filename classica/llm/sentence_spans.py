@@ -34,7 +34,7 @@ SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+\s*|$)")
 CLAUSE = re.compile(r"[^,;:]*(?:[,;:]+\s*|$)")
 WORD = re.compile(r"\s*\S+\s*")
 LONG = 24
-WINDOW = 12
+WINDOW = 8
 SPAN_SCHEMA = "doc_id long, text_key long, place int, until int, high long, low long"
 RESULT_SCHEMA = "doc_id long, n_sentences int, n_removed int, text string"
 
