@@ -19,7 +19,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and 64-bit hash of every word of a byte array that ends with a separator."""
     is_separator = np.zeros(256, bool)
     is_separator[list(SEPARATORS)] = True
@@ -35,7 +35,7 @@ def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _chunk_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
-    starts, words = _word_hashes(np.frombuffer(b" ".join(texts) + b" ", np.uint8))
+    starts, words = word_hashes(np.frombuffer(b" ".join(texts) + b" ", np.uint8))
     ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
     rolled = np.zeros(max(0, len(words) - width + 1), np.uint64)
     for k in range(width):
