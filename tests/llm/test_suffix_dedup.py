@@ -4,6 +4,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from classica.llm.suffix_dedup import remove_repeated_strings
 
 
@@ -39,10 +41,12 @@ def corpus():
     return texts
 
 
-def test_every_covered_byte_goes(spark):
+@pytest.mark.parametrize("piece", [1 << 20, 700])
+def test_every_covered_byte_goes(spark, piece):
+    # with small pieces most texts are longer than what a task works on at a time
     texts = corpus()
     table = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n_removed int")
-    got = {r["row"]["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in remove_repeated_strings(table).collect()}
+    got = {r["row"]["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in remove_repeated_strings(table, piece_bytes=piece).collect()}
     for i, want in enumerate(expected(texts, 400)):
         assert got[i] == want, (i, got[i][:3], want[:3])
     assert remove_repeated_strings(table.limit(0)).count() == 0
