@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -22,3 +24,42 @@ def test_different_texts_of_one_id_stay(spark):
     texts = [r["text"] for r in got if r["doc_id"] is not None]
     assert sorted(texts, key=str) == sorted([first, second, rows[4][1], None], key=str)
     assert len(got) == 5
+
+
+def test_all_stages_on_odd_rows(spark, tmp_path):
+    draw = random.Random(9)
+    words = ["".join(draw.choice("abcdefghij") for _ in range(5)) for _ in range(400)]
+
+    def prose(n, rude=0):
+        own = [draw.choice(words) for _ in range(n)] + ["blockhead", "nitwit"] * rude  # made up as the toxic vocabulary of the test
+        draw.shuffle(own)
+        return " ".join(own)
+
+    rows = [(i, prose(90, 4 if i % 4 == 0 else 0), f"s{i % 3}") for i in range(400)]
+    shared, long = prose(100), prose(30000)
+    rows += [(1000 + i, prose(40) + " " + shared + " " + prose(40), "s1") for i in range(3)]
+    rows += [(2000, rows[1][1], "s2"), (2001, rows[1][1] + " more", None), (3000, None, "s1"), (3001, "", None), (None, prose(60), "s0"), (4000, long, "s0"), rows[2]]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumns(
+        {"lang": F.lit("en"), "n_chars": F.length("text").cast("long"), "of_id": F.lit(1), "row": F.lit("clash"), "key": F.lit(None).cast("string")})
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = table.where("doc_id < 400").select("doc_id", F.lit(1).alias("quality"), (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    docs = table
+    left = {}
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, str(tmp_path)).persist()
+        assert docs.columns == table.columns
+        left[name] = [r["doc_id"] for r in docs.select("doc_id").collect()]
+    toxic = {i for i in range(0, 400, 4)}
+    assert len(toxic & set(left["toxicity"])) <= 5 and len(set(range(400)) - toxic - set(left["toxicity"])) <= 3
+    once = left["near_duplicates"]
+    assert len({1, 2000, 2001} & set(once)) == 1 and once.count(2) == 1 and {3000, 3001, None, 4000, 1000, 1001, 1002} <= set(once)
+    assert sorted(left["repeated_text"], key=str) == sorted(once, key=str)
+    assert not {3000, 3001} & set(left["mixing"]) and set(left["mixing"]) <= set(once)
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in packed} == set(left["mixing"])
+    ends = {}
+    for r in sorted(packed, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == ends.get(r["sequence_id"], 0)
+        ends[r["sequence_id"]] = r["offset"] + r["length"]
+    assert max(ends.values()) <= 2048
