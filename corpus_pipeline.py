@@ -8,6 +8,14 @@ so a failed run loses one stage at most:
 3. repeated_text   byte strings of 400 and more that occur elsewhere are cut out
 4. mixing          sources are repeated or thinned to their target weights
 5. packing         the mix is tokenised and packed into sequences of 2048 tokens
+
+Defined results for unusual input: documents with a null or empty text pass
+the first three stages and leave with the fourth, which takes nothing of them;
+so do documents of which `repeated_text` leaves nothing. Without usable labels
+no document is toxic. Documents without an id are never near duplicates. Rows
+stored twice are copies, of which one stays. Very long texts are read whole.
+Columns of any name pass through until packing. An empty table gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -41,9 +49,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     own, text_key = docs.where("doc_id is not null"), F.xxhash64("text")
     several = stored(own.groupBy(F.col("doc_id").alias("of_id")).agg(F.min(text_key).alias("low"), F.max(text_key).alias("high"))
                      .where("low != high").select("of_id"), "pipeline-repeated-ids")
-    key = F.when(F.col("of_id").isNull(), F.col("doc_id").cast("long")).otherwise(F.xxhash64("doc_id", "text"))
-    keyed = join_small(own, several, F.col("doc_id") == F.col("of_id"), "left").select(
-        packed_row(own, own.columns).alias("row"), key.alias("key"))
+    key = F.when(F.col("of_id").isNull(), F.col("row.doc_id").cast("long")).otherwise(F.xxhash64("row.doc_id", "row.text"))
+    keyed = join_small(own.select(packed_row(own, own.columns).alias("row")), several, F.col("row.doc_id") == F.col("of_id"), "left").select(
+        "row", key.alias("key"))
     groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_key")).distinct()
     kept = keyed.join(first, F.col("key") == F.col("kept_key"), "left_semi").dropDuplicates(["key"]).select("row.*")
