@@ -154,13 +154,13 @@ def learning_curve(eps: DataFrame, window: int = 100) -> DataFrame:
 
 
 def _compress(trans: DataFrame, sarsa: bool):
-    keys = ["state", "action", "reward", "next_state", "done"] + (["next_action"] if sarsa else [])
+    keys = ["state", "action", "next_state", "done"] + (["next_action"] if sarsa else [])
     t = trans
     if sarsa:
         t = t.where(F.col("done") | F.col("next_action").isNotNull())
-    agg = t.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    agg = t.groupBy(*keys).agg(F.avg("reward").alias("reward"), F.count(F.lit(1)).alias("n"))
     rows = collect_bounded(agg, MAX_COMPRESSED_ROWS, "compressed transitions")
-    return pd.DataFrame([r.asDict() for r in rows], columns=keys + ["n"])
+    return pd.DataFrame([r.asDict() for r in rows], columns=keys + ["reward", "n"])
 
 
 def synchronous_sweeps(trans: DataFrame, sarsa: bool = False, sweeps: int = 50, alpha: float = ALPHA,
@@ -218,6 +218,35 @@ def greedy_policy(q: pd.DataFrame) -> dict:
     return pol
 
 
+def world_table(trans: DataFrame) -> pd.DataFrame:
+    """How often each (state, action) led to each next state, to an end, and to an end with reward 1."""
+    won = F.col("done") & (F.col("reward") == 1)
+    counts = trans.groupBy("state", "action", F.when(~F.col("done"), F.col("next_state")).alias("next_state"), won.alias("won")).agg(F.count("*").alias("n"))
+    rows = collect_bounded(counts, MAX_COMPRESSED_ROWS, "transitions by state and action")
+    return pd.DataFrame([tuple(r) for r in rows], columns=["state", "action", "next_state", "won", "n"])
+
+
+def policy_outcome(world: pd.DataFrame, policy: dict, start: int = 0, max_moves: int = 100) -> tuple[float, float | None]:
+    """Success rate in percent and expected length of successful episodes of a policy; states without one take action 0.
+
+    The probabilities of being in each state are carried through the moves, so
+    the results are expectations, not averages over simulated episodes.
+    """
+    taken = world[world["action"] == world["state"].map(policy).fillna(0)]
+    share = (taken["n"] / taken.groupby("state")["n"].transform("sum")).to_numpy(float)
+    states = pd.Index(sorted({start, *taken["state"], *taken["next_state"].dropna()}))
+    origin, goes_on = states.get_indexer(taken["state"]), taken["next_state"].notna().to_numpy()
+    target, won = states.get_indexer(taken["next_state"][goes_on]), taken["won"].to_numpy(bool)
+    here = (states == start).astype(float)
+    success = length = 0.0
+    for move in range(1, max_moves + 1):
+        flow = here[origin] * share
+        success += flow[won].sum()
+        length += move * flow[won].sum()
+        here = np.bincount(target, weights=flow[goes_on], minlength=len(states))
+    return 100.0 * min(1.0, float(success)), float(length / success) if success > 0 else None
+
+
 def successor_table(trans: DataFrame) -> dict:
     """(s, a) -> (most frequent next_state, lowest on ties; majority done flag for it)."""
     agg = trans.groupBy("state", "action", "next_state").agg(

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from classica.core.session import fresh_output
 from classica.operators import experience as X
+from classica.operators import hidden_modes as H
 from classica.sources.tables import read_table
 
 Q_SCHEMA = "state int, action int, visits long, q double, greedy boolean"
@@ -98,6 +100,37 @@ def agent_td_replay(spark: SparkSession, sf_dir: str, method: str = "q") -> Data
     return _write(spark, f"td_replay_{method}", X.td_replay(trans, method))
 
 
+def agent_policy_evaluation(spark: SparkSession, sf_dir: str, start: int = 0, max_moves: int = 100) -> DataFrame:
+    """Exact success rate and mean successful length of both learned policies in the world that the log describes."""
+    trans = _write(spark, "evaluated_transitions", X.build_transitions(_log(spark, sf_dir)).rows)
+    world = X.world_table(trans)
+    rows = [(name, *X.policy_outcome(world, X.greedy_policy(X.synchronous_sweeps(trans, sarsa=name == "sarsa")), start, max_moves))
+            for name in ("q", "sarsa")]
+    return spark.createDataFrame(rows, "policy string, success_pct double, mean_success_length double")
+
+
+def hmm_forward(spark: SparkSession, sf_dir: str, model: H.Model = H.MODES) -> DataFrame:
+    """Likelihood, likeliest modes and expected time in each mode of every episode; expected counts are written beside it."""
+    decoded = _write(spark, "hmm_forward", H.decode(H.action_sequences(_log(spark, sf_dir)), model))
+    k, actions = model.emission.shape
+    of_count = ([("start", i, None) for i in range(k)] + [("change", i, j) for i in range(k) for j in range(k)]
+                + [("action", i, j) for i in range(k) for j in range(actions)])
+    total = decoded.agg(*[F.coalesce(F.sum(F.get("counts", F.lit(i))), F.lit(0.0)) for i in range(len(of_count))]).first()
+    _write(spark, "hmm_expected_counts", spark.createDataFrame(
+        [(*of, float(n)) for of, n in zip(of_count, total, strict=True)], "kind string, mode int, other int, expected double"))
+    return decoded.drop("counts")
+
+
+def hmm_fit(spark: SparkSession, sf_dir: str, model: H.Model = H.MODES, rounds: int = 50) -> DataFrame:
+    """The model of behaviour modes after every round of fitting it to all episodes; the last one is written as a table."""
+    sequences = _write(spark, "hmm_sequences", H.action_sequences(_log(spark, sf_dir)))
+    rows = [(r, mode, float(likelihood), float(m.start[mode]), m.change[mode].tolist(), m.emission[mode].tolist())
+            for r, (likelihood, m) in enumerate(H.fit(sequences, model, rounds)) for mode in range(len(m.start))]
+    history = spark.createDataFrame(rows, "round int, mode int, log_likelihood double, start double, change array<double>, emission array<double>")
+    _write(spark, "hmm_model", history.where(F.col("round") == rounds).drop("round"))
+    return history
+
+
 # Reference SQL (DuckDB, tables as views) for the jobs above.
 
 EPISODE_OUTCOMES_SQL = """
