@@ -151,7 +151,8 @@ def repeated_suffixes(texts: DataFrame, length: int, window: int, piece_bytes: i
     sampled = stored(texts.mapInPandas(names, "key_a long, key_b long, first int, n short, away short, name long, context long"), "suffix-names")
     where = F.xxhash64(*KEYS, "first")
     repeated = (sampled.groupBy("name").agg(F.min(where).alias("low"), F.max(where).alias("high")).where("low != high").select("name"))
-    return stored(sampled.join(repeated, "name").distinct(), "suffix-repeated")
+    # stored first, so that the join can split a name that very many texts hold
+    return stored(sampled.join(stored(repeated, "suffix-again"), "name").distinct(), "suffix-repeated")
 
 
 def _bundles(hashes: ByteHashes, first: np.ndarray, n: np.ndarray, away: np.ndarray, length: int) -> dict[str, np.ndarray | list]:
