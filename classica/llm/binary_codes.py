@@ -8,8 +8,9 @@ and ends as soon as the kth smallest distance found lies within the distance
 that the radii searched so far are proven to cover.
 
 Defined results for unusual input: a null code takes no part; codes are only
-compared with codes of the same length; equal distances are ordered by id; a
-repeated id is found as often as it is stored; fewer than k rows give them all.
+compared with codes of the same length; equal distances are ordered by id; an id
+stored with the same code more than once counts once, with different codes once
+for each; fewer than k rows give them all.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from classica.core.session import table_path
 from classica.llm.blocks import best_of_blocks, search_in_blocks
+from classica.llm.storage import stored
 
 SEGMENT_BITS = 16
 FOUND = "query_id long, vec_id long, distance int"
@@ -98,8 +100,9 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int, query_rows: int
     def with_length(side: DataFrame) -> DataFrame:
         return side.where("id is not null and length(value) > 0").withColumn("code_length", F.length("value"))
 
-    found = search_in_blocks(with_length(queries).dropDuplicates(["id", "value"]), with_length(codes), search, FOUND,
-                             "code_length", query_rows, block_rows)
+    # with ids told apart, at most one of k + 1 equal codes is the query's own
+    found = search_in_blocks(with_length(queries).dropDuplicates(["id", "value"]), with_length(codes).dropDuplicates(["id", "value"]),
+                             search, FOUND, "code_length", query_rows, block_rows)
     return best_of_blocks(found, k, ["distance", "vec_id"]).select("query_id", "rank", "vec_id", "distance")
 
 
@@ -117,5 +120,5 @@ def sign_codes(vectors: DataFrame) -> DataFrame:
 
 def nearest_sign_codes(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The 20 nearest sign codes, by Hamming distance, of every vector whose id is divisible by 50."""
-    codes = sign_codes(spark.read.parquet(table_path(folder, "embeddings")))
+    codes = stored(sign_codes(spark.read.parquet(table_path(folder, "embeddings"))), "sign-codes")
     return nearest_codes(codes, codes.where(F.col("id") % 50 == 0), k)

@@ -23,6 +23,13 @@ def test_nearest_codes_are_exact(spark):
     assert nearest_codes(table.limit(0), table, 3).count() == 0
 
 
+def test_copies_of_the_query_hide_nothing(spark):
+    same, other = bytearray(8), bytearray(b"\xff" * 8)
+    table = spark.createDataFrame([(50, same)] * 4 + [(60, same), (61, same), (70, other), (71, other)], "id long, value binary")
+    found = nearest_codes(table, table.where("id = 50"), 2).collect()
+    assert sorted((r["rank"], r["vec_id"], r["distance"]) for r in found) == [(1, 60, 0), (2, 61, 0)]
+
+
 def test_largest_products(spark):
     draw = np.random.default_rng(2)
     vectors = draw.standard_normal((3000, 32)) * draw.uniform(0.5, 2, (3000, 1))
