@@ -2,9 +2,9 @@
 
 Each partition turns its Arrow batches into NumPy matrices and keeps, per key,
 the count, the mean and the centred cross-product matrix M2 = sum (x-mean)(x-mean)^T.
-Partials are merged on Spark in two levels (by key and a salt, then by key)
-with the pairwise update of Chan, Golub and LeVeque, which stays accurate where
-raw sums of squares would cancel. Only one (n, mean, M2) per key reaches the
+Partials are merged on Spark by a tree of fixed fan-in, with the pairwise
+update of Chan, Golub and LeVeque, which stays accurate where raw sums of
+squares would cancel. Only one (n, mean, M2) per key reaches the
 driver: its size is keys x d^2, independent of the row count.
 """
 
@@ -15,13 +15,12 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from classica.core.guards import TooLargeError
+from classica.core.merging import FAN_IN, merge_partials
 
 MAX_DRIVER_DOUBLES = 200_000_000
-SALT_BUCKETS = 64
 
 
 def _merge(acc, n_b, mean_b, m2_b):
@@ -35,17 +34,9 @@ def _merge(acc, n_b, mean_b, m2_b):
     return [n, mean, m2]
 
 
-def _key_tuple(row, keys):
-    out = []
-    for k in keys:
-        v = row[k]
-        out.append(None if (v is None or (isinstance(v, float) and np.isnan(v))) else v)
-    return tuple(out)
-
-
-def grouped_moments(df: DataFrame, features: str = "features", keys: Sequence[str] = (),
+def partial_moments(df: DataFrame, features: str = "features", keys: Sequence[str] = (),
                     cross: bool = True) -> DataFrame:
-    """Per-key (n, mean, m2) with m2 the flattened d x d centred cross-products.
+    """(n, mean, m2) per key and partition (`part`), with m2 the flattened d x d centred cross-products.
 
     Rows must have non-null features of one common width. With cross=False
     only the diagonal (per-column sums of squared deviations) is kept.
@@ -55,7 +46,7 @@ def grouped_moments(df: DataFrame, features: str = "features", keys: Sequence[st
     out_schema = T.StructType(
         [T.StructField(f.name, f.dataType, True) for f in key_fields]
         + [
-            T.StructField("_salt", T.IntegerType()),
+            T.StructField("part", T.IntegerType()),
             T.StructField("n", T.LongType()),
             T.StructField("mean", T.ArrayType(T.DoubleType())),
             T.StructField("m2", T.ArrayType(T.DoubleType())),
@@ -85,13 +76,20 @@ def grouped_moments(df: DataFrame, features: str = "features", keys: Sequence[st
                 m2 = C.T @ C if cross else (C * C).sum(axis=0)
                 acc[key] = _merge(acc.get(key), float(len(idx)), mu, m2)
         ctx = TaskContext.get()
-        salt = (ctx.partitionId() if ctx else 0) % SALT_BUCKETS
+        part = ctx.partitionId() if ctx else 0
         rows = []
         for key, (n, mu, m2) in acc.items():
-            rows.append(list(key) + [salt, int(n), mu.tolist(), np.ravel(m2).tolist()])
+            rows.append(list(key) + [part, int(n), mu.tolist(), np.ravel(m2).tolist()])
         if rows:
             yield pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
 
+    return df.select(*cols).mapInPandas(partial, out_schema)
+
+
+def merged_moments(partials: DataFrame, keys: Sequence[str] = (), cross: bool = True, fan_in: int = FAN_IN) -> DataFrame:
+    """One (n, mean, m2) per key from the persisted rows of `partial_moments`."""
+    keys = list(keys)
+
     def combine(pdf: pd.DataFrame) -> pd.DataFrame:
         acc = None
         for _, r in pdf.iterrows():
@@ -101,21 +99,19 @@ def grouped_moments(df: DataFrame, features: str = "features", keys: Sequence[st
                 m2 = m2.reshape(len(mu), len(mu))
             acc = _merge(acc, float(r["n"]), mu, m2)
         first = pdf.iloc[0]
-        row = [first[k] for k in keys] + [int(first["_salt"]), int(acc[0]), acc[1].tolist(), np.ravel(acc[2]).tolist()]
-        return pd.DataFrame([row], columns=[f.name for f in out_schema.fields])
+        row = [first[k] for k in keys] + [int(first["part"]), int(acc[0]), acc[1].tolist(), np.ravel(acc[2]).tolist()]
+        return pd.DataFrame([row], columns=[*keys, "part", "n", "mean", "m2"])
 
-    partials = df.select(*cols).mapInPandas(partial, out_schema)
-    level1 = partials.groupBy(*keys, "_salt").applyInPandas(combine, out_schema)
-    level2 = level1.withColumn("_salt", F.lit(0)).groupBy(*keys).applyInPandas(combine, out_schema)
-    return level2.drop("_salt")
+    return merge_partials(partials, keys, combine, fan_in).drop("part")
 
 
 def collect_moments(df: DataFrame, features: str = "features", keys: Sequence[str] = (),
                     width: int | None = None, cross: bool = True) -> dict:
     """Driver dict key-tuple -> (n, mean (d,), cov_m2 (d, d) or (d,))."""
-    moments = grouped_moments(df, features, keys, cross)
+    partials = partial_moments(df, features, keys, cross).persist()
     out = {}
-    rows = moments.collect()
+    rows = merged_moments(partials, keys, cross).collect()
+    partials.unpersist()
     if rows:
         d = len(rows[0]["mean"])
         if len(rows) * (d * d if cross else d) > MAX_DRIVER_DOUBLES:

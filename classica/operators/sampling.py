@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classica.core.guards import join_small
-from classica.core.hashing import seeded_hash
+from classica.core.hashing import HASH_BITS, seeded_hash
 from classica.core.ranking import bucket_count, exact_rank, hash_bucket, range_bucket
 
+# Keys among which the last train row is looked up on Spark's driver.
+KEYS_TO_COLLECT = 100_000
+
 
 def exact_floor(ratio: float, n: int) -> int:
     return math.floor(Fraction(str(ratio)) * n)
@@ -39,18 +42,54 @@ def id_rank(rows: DataFrame, id_col: str = "row_id", by=(), n: int | None = None
     return exact_rank(rows, [id_col], range_bucket(rows, id_col, buckets), by=by)
 
 
+def last_key(keys: DataFrame, ratio: float, id_col: str) -> tuple[int, int, bool] | None:
+    """Hash and id of the last of the first floor(ratio n) `keys` (_h, id), and whether equal keys follow it.
+
+    Each pass counts the keys by 12 more bits of the hash and goes on in the
+    bucket that holds the wanted one, until few keys are left to look at.
+    """
+    wanted, shift, size = None, HASH_BITS, None
+    while size is None or (size > KEYS_TO_COLLECT and shift > 0):
+        shift -= 12
+        bucket = F.shiftright("_h", shift)
+        sizes = sorted(tuple(r) for r in keys.groupBy(bucket.alias("bucket")).count().collect())
+        if wanted is None:
+            wanted = exact_floor(ratio, sum(n for _, n in sizes))
+            if wanted == 0:
+                return None
+        for found, size in sizes:
+            if size >= wanted:
+                break
+            wanted -= size
+        keys = keys.where(bucket == found)
+    for h, ident, n in sorted(tuple(r) for r in keys.groupBy("_h", id_col).count().collect()):
+        if n >= wanted:
+            return h, ident, n > wanted
+        wanted -= n
+    raise AssertionError("the counted keys have changed")
+
+
 def split_train_test(rows: DataFrame, seed: int = 42, ratio: float = 0.8, id_col: str = "row_id",
                      target_bucket_rows: int | None = None) -> DataFrame:
     """Rows ordered by (h(seed, id), id); the first floor(ratio n) are 'train', the rest 'test'.
 
-    Adds a `split` column to every input row.
+    Adds a `split` column to every row that has an id. The rows are labelled
+    where they lie by comparison with the last train key; only if that key is
+    stored several times, across the border, are they ranked.
     """
-    n = rows.count()
-    n_train = exact_floor(ratio, n)
-    ranked = hash_rank(rows, seed, id_col, n, target_bucket_rows)
-    return ranked.withColumn(
-        "split", F.when(F.col("rank") < F.lit(n_train), F.lit("train")).otherwise(F.lit("test"))
-    ).drop("_h", "rank", "rank_group_size")
+    rows = rows.where(F.col(id_col).isNotNull())
+    hashed = rows.withColumn("_h", seeded_hash(seed, id_col))
+    last = last_key(hashed.select("_h", id_col), ratio, id_col)
+    if last is None:
+        return rows.withColumn("split", F.lit("test"))
+    h, ident, shared = last
+    if shared:
+        n = rows.count()
+        train = F.col("rank") < F.lit(exact_floor(ratio, n))
+        hashed = hash_rank(rows, seed, id_col, n, target_bucket_rows)
+    else:
+        train = (F.col("_h") < h) | ((F.col("_h") == h) & (F.col(id_col) <= ident))
+    return hashed.withColumn("split", F.when(train, F.lit("train")).otherwise(F.lit("test"))).drop("_h", "rank", "rank_group_size")
 
 
 def sample_n(rows: DataFrame, n: int = 8000, seed: int = 42, id_col: str = "row_id",
