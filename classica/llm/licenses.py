@@ -93,15 +93,17 @@ def passages(text: Column, path: Column) -> Column:
     head = F.array_join(F.when(code > 0, F.slice(plain, 1, F.greatest(code - 1, F.lit(0)).cast("int"))).otherwise(plain), " ")
     whole = F.when(path.rlike(LICENCE_FILE), F.array_join(plain, " "))
     paragraphs = F.split(F.array_join(F.transform(plain, lambda line: F.when(F.trim(line) == "", "\n").otherwise(line)), " "), "\n")
-    return F.array_distinct(F.filter(F.transform(F.concat(F.array(head, whole), paragraphs, plain), F.trim), lambda x: x.rlike(LICENCE_LINE)))
+    every = F.transform(F.concat(F.array(head, whole), paragraphs, plain), F.trim)
+    return F.when(text.rlike(LICENCE_LINE), F.array_distinct(F.filter(every, lambda x: x.rlike(LICENCE_LINE))))
 
 
 def line_licences(lines: DataFrame, least_cosine: float) -> DataFrame:
     """Best template per distinct passage `line`: `line, licence, cosine`; a licence stated by SPDX has a cosine of 2."""
     spark = lines.sparkSession
     templates = spark.createDataFrame([(i, *t) for i, t in enumerate(TEMPLATES)], "template int, licence string, line string")
-    distinct = stored(lines.groupBy("line").agg(F.count("*").alias("copies")), "licence-passages")
-    in_lines = distinct.select("line", "copies", F.explode(_terms(F.col("line"))).alias("term")).groupBy("line", "copies", "term").count()
+    distinct = stored(lines.groupBy("line").agg(F.count("*").alias("copies")).withColumn("passage", F.md5("line")), "licence-passages")
+    in_lines = stored(distinct.select("passage", "copies", F.explode(_terms(F.col("line"))).alias("term"))
+                      .groupBy("passage", "copies", "term").count(), "licence-terms")
     in_templates = templates.select("template", "licence", F.explode(_terms(F.col("line"))).alias("term")).groupBy(
         "template", "licence", "term").count()
     # every term weighs by how few of all lines, templates included, hold it
@@ -111,14 +113,14 @@ def line_licences(lines: DataFrame, least_cosine: float) -> DataFrame:
     weights = holding.select("term", (F.log(F.lit(total) / F.col("holding")) + 1).alias("idf"))
     weighted = in_lines.join(weights, "term").withColumn("weight", F.col("count") * F.col("idf"))
     of_template = in_templates.join(weights, "term").withColumn("template_weight", F.col("count") * F.col("idf"))
-    norms = weighted.groupBy("line").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    norms = weighted.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     template_norms = of_template.groupBy("template").agg(F.sqrt(F.sum(F.col("template_weight") ** 2)).alias("template_norm"))
     products = (weighted.join(of_template.select("template", "licence", "term", "template_weight"), "term")
-                .groupBy("line", "template", "licence").agg(F.sum(F.col("weight") * F.col("template_weight")).alias("product")))
-    cosines = (products.join(norms, "line").join(template_norms, "template")
+                .groupBy("passage", "template", "licence").agg(F.sum(F.col("weight") * F.col("template_weight")).alias("product")))
+    cosines = (products.join(norms, "passage").join(template_norms, "template")
                .withColumn("cosine", F.round(F.col("product") / (F.col("norm") * F.col("template_norm")), 6)))
-    best = cosines.groupBy("line").agg(F.min(F.struct((-F.col("cosine")).alias("key"), "licence")).alias("best"))
-    similar = best.select("line", F.col("best.licence").alias("licence"), (-F.col("best.key")).alias("cosine"))
+    best = cosines.groupBy("passage").agg(F.min(F.struct((-F.col("cosine")).alias("key"), "licence")).alias("best"))
+    similar = best.join(distinct, "passage").select("line", F.col("best.licence").alias("licence"), (-F.col("best.key")).alias("cosine"))
     stated = F.regexp_extract("line", SPDX, 1)
     named = distinct.select("line", stated.alias("licence"), F.lit(2.0).alias("cosine")).where("licence != ''")
     return stored(similar.where(F.col("cosine") >= least_cosine).unionByName(named), "licence-matches")
