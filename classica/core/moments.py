@@ -38,7 +38,7 @@ def partial_moments(df: DataFrame, features: str = "features", keys: Sequence[st
                     cross: bool = True) -> DataFrame:
     """(n, mean, m2) per key and partition (`part`), with m2 the flattened d x d centred cross-products.
 
-    Rows must have non-null features of one common width. With cross=False
+    Rows must have non-null features, of one common width per key. With cross=False
     only the diagonal (per-column sums of squared deviations) is kept.
     """
     keys = list(keys)
@@ -61,7 +61,7 @@ def partial_moments(df: DataFrame, features: str = "features", keys: Sequence[st
         for pdf in batches:
             if pdf.empty:
                 continue
-            X = np.stack(pdf[features].to_numpy()).astype(np.float64)
+            X = pdf[features].to_numpy()
             if keys:
                 grouped = pdf.groupby(keys, dropna=False, sort=False).indices
             else:
@@ -70,7 +70,7 @@ def partial_moments(df: DataFrame, features: str = "features", keys: Sequence[st
                 if not isinstance(key, tuple):
                     key = (key,)
                 key = tuple(None if (isinstance(v, float) and np.isnan(v)) else v for v in key)
-                Xi = X[idx]
+                Xi = np.stack(X[idx]).astype(np.float64)
                 mu = Xi.mean(axis=0)
                 C = Xi - mu
                 m2 = C.T @ C if cross else (C * C).sum(axis=0)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classica.core.guards import collect_bounded
+from classica.core.guards import collect_bounded, join_small
 
 REASONS = ("null_features", "wrong_width", "non_finite", "null_label")
 
@@ -76,3 +76,17 @@ def assemble_samples(feature_rows: DataFrame, dataset: str, width: int | None =
     valid = tagged.where(F.col("_reason").isNull()).drop("_reason")
     quarantine = tagged.where(F.col("_reason").isNotNull()).select("row_id", F.col("_reason").alias("reason"))
     return Assembled(valid, quarantine, width, labelled)
+
+
+def assemble_all(feature_rows: DataFrame) -> DataFrame:
+    """Rows of every data set (row_id, dataset, features, label) with the `reason` they are invalid for, null where valid.
+
+    Width and need of a label are each data set's own, as in `assemble_samples`.
+    """
+    rows = feature_rows.select("row_id", "dataset", F.col("features").cast("array<double>").alias("features"), F.col("label").cast("int").alias("label"))
+    width = F.when(F.col("features").isNotNull(), F.size("features")).alias("width")
+    profile = (rows.groupBy("dataset", width).agg(F.count("*").alias("n"), F.max(F.col("label").isNotNull()).alias("labelled"))
+               .groupBy("dataset").agg(F.min_by("width", F.when(F.col("width").isNotNull(), F.struct(-F.col("n"), F.col("width")))).alias("width"),
+                                       F.max("labelled").alias("labelled")))
+    reason = reason_column(F.coalesce("width", F.lit(-1)), False).when(F.col("labelled") & F.col("label").isNull(), "null_label")
+    return join_small(rows, profile, "dataset").select("row_id", "dataset", "features", "label", reason.alias("reason"))
