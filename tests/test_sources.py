@@ -5,11 +5,12 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from classica.operators import sampling
 from classica.sources.csvtext import parse_labeled_csv
 from classica.sources.idx import read_idx
-from classica.sources.libsvm import parse_sparse_lines
+from classica.sources.libsvm import parse_sparse_lines, read_corpus
 from classica.sources.shards import read_array_shards
 
 
@@ -38,6 +39,20 @@ def test_sparse_lines_parse_and_quarantine(spark):
     assert parsed.skipped.first()[0] == 2
 
 
+def test_lines_of_one_row_group_are_parsed_by_all_tasks(spark, tmp_path):
+    lines = spark.range(4000).select(F.lit("forest").alias("corpus"), F.col("id").alias("line_id"),
+                                     F.concat(F.lit("1 3:"), F.col("id") + 1).alias("line"))
+    lines.coalesce(1).write.parquet(f"{tmp_path}/lines")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")  # more splits than cores, all but one of them empty
+    try:
+        parsed = read_corpus(spark.read.parquet(f"{tmp_path}/lines"), "forest", persist=True)
+        held = [r["count"] for r in parsed.rows.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sum(held) == 4000 and max(held) <= 1000
+
+
 def test_csv_parse_and_quarantine(spark):
     # made-up measurement lines for the test
     lines = [(1, "1.0,2.0,3.0,0"), (2, " 4 , 5 , 6 , 1.0 "), (3, "1,NA,3,2"), (4, "1,2,3,"), (5, ""),
