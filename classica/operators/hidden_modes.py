@@ -60,8 +60,7 @@ def _padded(sequences: list[np.ndarray], modes: int) -> Iterator[tuple[np.ndarra
     while first < len(order):
         own = order[first:first + max(1, CELLS // (modes * int(lengths[order[first]])))]
         actions = np.full((len(own), int(lengths[own[0]])), -1)
-        for row, i in enumerate(own):
-            actions[row, :lengths[i]] = sequences[i]
+        actions[np.arange(actions.shape[1]) < lengths[own][:, None]] = np.concatenate([sequences[i] for i in own])
         yield own, actions, lengths[own]
         first += len(own)
 
@@ -94,6 +93,33 @@ def expected_counts(model: Model, actions: np.ndarray) -> tuple[np.ndarray, np.n
     return likelihood, np.concatenate([modes, changes.reshape(rows, -1), pairs.reshape(rows, -1)], axis=1)
 
 
+def total_counts(model: Model, actions: np.ndarray, lengths: np.ndarray) -> tuple[float, np.ndarray]:
+    """The sums over all sequences, longest first, of what `expected_counts` gives for each."""
+    k, n_actions = model.emission.shape
+    inside = [int(np.searchsorted(-lengths, -t)) for t in range(actions.shape[1])]
+    likelihood, forward, seen = 0.0, [], []
+    for t, n in enumerate(inside):
+        probable = model.emission.T[actions[:n, t]]
+        own = (forward[-1][:n] @ model.change if t else model.start) * probable
+        total = own.sum(axis=1, keepdims=True)
+        with np.errstate(divide="ignore"):
+            likelihood += float(np.log(total).sum())
+        safe = np.where(total > 0, total, 1.0)
+        forward.append(own / safe)
+        seen.append(probable / safe)
+    changes, pairs, behind = np.zeros((k, k)), np.zeros((k, n_actions)), np.ones((inside[-1], k))
+    for t in range(len(inside) - 1, -1, -1):
+        n = inside[t]
+        modes = forward[t] * behind
+        pairs += [np.bincount(actions[:n, t], weights, n_actions) for weights in modes.T]
+        if t:
+            ahead = seen[t] * behind
+            changes += forward[t - 1][:n].T @ ahead
+            behind = np.ones((inside[t - 1], k))
+            behind[:n] = ahead @ model.change.T
+    return likelihood, np.concatenate([modes.sum(axis=0), (changes * model.change).ravel(), pairs.ravel()])
+
+
 def best_paths(model: Model, actions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log-probability and modes of each sequence's likeliest path."""
     rows, steps = actions.shape
@@ -137,9 +163,9 @@ def summed_counts(sequences: DataFrame, model: Model) -> tuple[float, np.ndarray
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, actions, _ in _padded(list(batch["actions"]), len(model.start)):
-                likelihood, counts = expected_counts(model, actions)
-                yield pd.DataFrame([[likelihood.sum(), *counts.sum(axis=0)]])
+            for _, actions, lengths in _padded(list(batch["actions"]), len(model.start)):
+                likelihood, counts = total_counts(model, actions, lengths)
+                yield pd.DataFrame([[likelihood, *counts]])
 
     size = model.start.size + model.change.size + model.emission.size
     names = [f"c{i}" for i in range(size + 1)]

@@ -53,6 +53,18 @@ def test_decoding_equals_all_paths(spark):
     assert one["path"] == [1] and one["mode_counts"] == pytest.approx([0.125 / 0.35, 0.225 / 0.35])
 
 
+def test_sums_equal_those_of_single_sequences():
+    """Sequences of all lengths, and one that the model calls impossible."""
+    draw = np.random.default_rng(5)
+    model = H.Model(np.array([0.3, 0.7]), np.array([[0.6, 0.4], [0.2, 0.8]]), np.array([[0.5, 0.3, 0.2, 0.0], [0.1, 0.1, 0.8, 0.0]]))
+    possible = [draw.integers(0, 3, n) for n in (1, 7, 4, 4, 12, 2)]
+    for sequences in (possible, [*possible, np.array([0, 1, 3, 2])]):
+        (_, actions, lengths), = H._padded(sequences, 2)
+        likelihood, counts = H.expected_counts(model, actions)
+        total, summed = H.total_counts(model, actions, lengths)
+        assert total == pytest.approx(likelihood.sum()) and summed == pytest.approx(counts.sum(axis=0))
+
+
 def test_fit_never_gets_worse(spark, small_dir):
     got = agents.hmm_fit(spark, small_dir, rounds=6).toPandas()
     assert len(got) == 14
