@@ -1,11 +1,12 @@
 """From raw documents to packed training sequences, in stored stages.
 
 Each stage gets what the one before it kept, written as Parquet and read again,
-so a failed run loses one stage at most:
+so a failed run loses one stage at most. Tables that a stage needs on its way are
+removed when it is done:
 
 1. toxicity        documents that the classifier chain calls toxic go
 2. near_duplicates one document of each group of similar documents stays
-3. repeated_text   byte strings of 400 and more that occur elsewhere are cut out
+3. repeated_text   byte strings of 200 and more that occur elsewhere are cut out
 4. mixing          sources are repeated or thinned to their target weights
 5. packing         the mix is tokenised and packed into sequences of 2048 tokens
 
@@ -30,10 +31,14 @@ from classica.core.session import table_path
 from classica.llm.mixing import mixed_documents
 from classica.llm.packing import pack
 from classica.llm.shingle_join import near_duplicates
-from classica.llm.storage import packed_row, stored
+from classica.llm.storage import only_last_kept, packed_row, stored
 from classica.llm.suffix_dedup import remove_repeated_strings
 from classica.llm.toxicity import score_toxicity, toxicity_chain
 
+# Nearly all passages of more than 50 words have as many bytes.
+REPEATED_BYTES = 200
+REPEATED_WINDOW = 136
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not toxic."""
@@ -60,7 +65,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the long strings that occur elsewhere; characters cut in half go too."""
-    cut = remove_repeated_strings(docs, keep=[c for c in docs.columns if c != "text"], characters=True)
+    cut = remove_repeated_strings(docs, keep=[c for c in docs.columns if c != "text"], length=REPEATED_BYTES, window=REPEATED_WINDOW,
+                                  characters=True)
     text = F.col("kept").cast("string")
     columns = {c: F.col("row")[c] for c in docs.columns if c != "text"} | {"text": text}
     if "n_chars" in columns:
@@ -92,5 +98,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages in order, from the `documents` table of a folder."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"pipeline-{name}")
+        with only_last_kept(spark):
+            docs = stored(stage(spark, docs, sf_dir), f"pipeline-{name}")
     return docs

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from classica.llm.storage import only_last_kept, stored
 
 
 def test_only_characters_cut_in_half_go_with_repeated_text(spark):
@@ -17,6 +18,36 @@ def test_only_characters_cut_in_half_go_with_repeated_text(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in got.values())
 
 
+def test_repeated_passages_of_short_words_go(spark):
+    # made-up text
+    draw = random.Random(5)
+    own, passage = ([" ".join("".join(draw.choices("abcdefgh", k=4)) for _ in range(n)) for n in (70, 70, 70)], " ".join(
+        "".join(draw.choices("klmnop", k=4)) for _ in range(52)))
+    texts = [f"{own[0]}\n{passage}\nend", f"start\t{passage}\t{own[1]}", own[2]]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_text(spark, table, "").collect()}
+    assert got == {0: f"{own[0]}\n\nend", 1: f"start\t\t{own[1]}", 2: own[2]}
+
+
+def test_only_the_result_of_a_stage_stays_stored(spark, tmp_path):
+    before = spark.conf.get("classica.output.dir", None)
+    spark.conf.set("classica.output.dir", str(tmp_path))
+    try:
+        with only_last_kept(spark):
+            with only_last_kept(spark):
+                inner = stored(stored(spark.range(3).toDF("n"), "first").where("n > 0"), "second")
+            assert [p.name.rsplit("-", 1)[0] for p in tmp_path.iterdir()] == ["llm-second"]
+            result = stored(inner, "result")
+        assert [p.name.rsplit("-", 1)[0] for p in tmp_path.iterdir()] == ["llm-result"] and result.count() == 2
+        stored(result, "later")
+        assert len(list(tmp_path.iterdir())) == 2
+    finally:
+        if before is None:
+            spark.conf.unset("classica.output.dir")
+        else:
+            spark.conf.set("classica.output.dir", before)
+
+
 def test_different_texts_of_one_id_stay(spark):
     first, second = "one two three four five six seven eight", "quite another text stands here under the same number"
     rows = [(1, first), (1, second), (1, second), (2, first), (3, "a third text that nobody else has"), (None, first), (4, None)]
