@@ -43,7 +43,7 @@ def episode_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def learning_curve(spark: SparkSession, sf_dir: str, window: int = 100) -> DataFrame:
     """Running and moving-window success rate and successful length along each agent's episodes."""
-    return X.learning_curve(X.episodes(_log(spark, sf_dir)), window)
+    return X.learning_curve(_write(spark, "logged_episodes", X.episodes(_log(spark, sf_dir))), window)
 
 
 def _q_table(spark, sf_dir, sarsa):
@@ -87,10 +87,12 @@ def agent_greedy_paths(spark: SparkSession, sf_dir: str, start: int = 0, max_mov
 def epsilon_greedy_actions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The action an epsilon-greedy policy over the learned values takes at every logged move."""
     log = _log(spark, sf_dir)
-    trans = X.build_transitions(log).rows
+    # both are read several times, and each time would shuffle the whole log again
+    trans = _write(spark, "logged_transitions", X.build_transitions(log).rows)
+    episodes = _write(spark, "logged_episodes", X.episodes(log))
     q = X.synchronous_sweeps(trans, sarsa=False)
     policy = X.greedy_policy(q)
-    numbered = X.number_episodes(X.episodes(log))
+    numbered = X.number_episodes(episodes)
     return X.epsilon_greedy(trans, numbered, policy)
 
 

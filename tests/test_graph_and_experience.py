@@ -109,3 +109,8 @@ def test_transitions_count_each_log_id_once(spark):
                                       "arrived_ts timestamp")
     got = sorted((r["step"], r["state"], r["next_state"]) for r in X.build_transitions(log).rows.collect())
     assert got == [(0, 0, 1), (1, 1, 9)]
+
+
+def test_repeated_steps_over_the_log_start_from_stored_tables(spark, small_dir):
+    for job in (agents.epsilon_greedy_actions, agents.learning_curve):
+        assert not [f for f in job(spark, small_dir).inputFiles() if "agent_log" in f]
