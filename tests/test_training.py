@@ -159,3 +159,9 @@ def test_partial_split_is_never_used(spark, data_root):
     assert first.count() > 3
     second = forest.materialize_split(spark, sf, folder=folder)
     assert sorted(second.inputFiles()) == sorted(first.inputFiles())
+
+
+def test_tasks_of_a_round_grow_in_number_with_the_shards(spark):
+    rows = linear.with_shards(spark.range(4000).withColumnRenamed("id", "line_id"), 800)
+    sizes = [len({r["shard"] for r in part}) for part in linear.dealt_by_shard(rows, ["shard"], 800).rdd.glom().collect()]
+    assert sum(sizes) == len({r["shard"] for r in rows.collect()}) and max(sizes) < 40
